@@ -37,21 +37,25 @@ def drop_seen(rows: DataFrame, serving: DataFrame) -> DataFrame:
     return rows.join(seen, cond, "left_anti")
 
 
-def attach_vectors(unseen: DataFrame, item_vectors: DataFrame) -> DataFrame:
+def attach_vectors(unseen: DataFrame, item_vectors: DataFrame,
+                   extra_metadata: bool = False) -> DataFrame:
     """Join each row to the vector at (namespace = category_type, id = point_id).
 
     Rows without a vector there drop, even if the point has one in another
     namespace.  Matching is by key, so each row keeps its own user and item.
     The vector table is the large side; the runtime Bloom filter built from
-    the pending keys prunes it before the shuffle.
+    the pending keys prunes it before the shuffle.  ``extra_metadata`` also
+    carries the vector's title, brand and price.
     """
+    extra = ["title", "brand", "price"] if extra_metadata else []
     vectors = item_vectors.select(
         F.col("namespace").alias("_ns"), F.col("id").alias("_vid"), "values",
         F.col("metadata.listing_id").alias("listing_id"),
         F.col("metadata.created_at").alias("created_at"),
-        F.col("metadata.updated_at").alias("updated_at"))
+        F.col("metadata.updated_at").alias("updated_at"),
+        *[F.col(f"metadata.{name}").alias(name) for name in extra])
     cond = (unseen["category_type"] == vectors["_ns"]) & (unseen["point_id"] == vectors["_vid"])
-    return unseen.join(vectors, cond, "inner").select(*ATTACHED_COLUMNS)
+    return unseen.join(vectors, cond, "inner").select(*ATTACHED_COLUMNS, *extra)
 
 
 def has_listing(listing: Column | str = "listing_id") -> Column:
@@ -93,6 +97,18 @@ def keep_first_per_listing(rows: DataFrame) -> DataFrame:
                        "listing_id").select(*rows.columns)
 
 
+def rank_within_listing(group_by: Column | None = None) -> Column:
+    """Position of a row in its (user, listing) group in keep order.
+
+    ``group_by`` splits groups further, e.g. so that rejected rows do not
+    compete with publishable ones.
+    """
+    keys = [F.col("user_id"), F.col("listing_id")] + ([group_by] if group_by is not None else [])
+    return F.row_number().over(
+        Window.partitionBy(*keys)
+        .orderBy(F.col("point_id").asc_nulls_last(), F.col("item_id").asc_nulls_last()))
+
+
 def rank_in_listing(rows: DataFrame) -> DataFrame:
     """Number each (user_id, listing_id) group from 1 in keep order."""
     return rows.withColumn("listing_rank", F.row_number().over(_listing_order()))
