@@ -52,9 +52,14 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_rows(spark: SparkSession, folder: str, kind: str = qx.SEARCH_LOG,
-              min_text_size: int = DEFAULT_MIN_TEXT_SIZE) -> DataFrame:
-    """Pending texts of one log worth embedding, with point ids and metadata."""
-    pending = qx.pending_queries(load(spark, folder, kind), load(spark, folder, "ledger"), kind)
+              min_text_size: int = DEFAULT_MIN_TEXT_SIZE,
+              ledger: DataFrame | None = None) -> DataFrame:
+    """Pending texts of one log worth embedding, with point ids and metadata.
+
+    ``ledger`` replaces the folder's ledger, e.g. with a state root's.
+    """
+    ledger = ledger if ledger is not None else load(spark, folder, "ledger")
+    pending = qx.pending_queries(load(spark, folder, kind), ledger, kind)
     return qx.text_dataset(pending, min_text_size, kind)
 
 

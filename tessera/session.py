@@ -59,3 +59,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A folder under the checkpoint root that no earlier call returned."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_code_of(spark: SparkSession, obj) -> None:
+    """Make the top-level package that defines ``obj`` importable in Python workers.
+
+    Operators that run Python on the executors (fetching, embedding) call
+    this for their own functions and for the fetcher or model factory they
+    are given, the same as passing the package with ``--py-files``.  The zip
+    is built once per session on the driver and Spark copies it to every
+    executor.  Objects from ``__main__``, built-in modules or single-file
+    modules are left to cloudpickle.
+    """
+    import os
+    import sys
+    import zipfile
+
+    module = getattr(obj, "__module__", None) or type(obj).__module__
+    name = module.split(".")[0]
+    key = (id(spark.sparkContext), name)
+    top = sys.modules.get(name)
+    if key in _SHIPPED or name == "__main__" or top is None \
+            or not getattr(top, "__path__", None):
+        return
+    source = os.path.dirname(top.__file__)
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-py-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(source):
+            for file in files:
+                if file.endswith(".py"):
+                    full = os.path.join(folder, file)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(source)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
