@@ -49,8 +49,7 @@ def sync_user_vectors(spark: SparkSession, folder: str,
 
 def gated_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Per user of a sync run: rows accepted by user_vectors, ledger and serving."""
-    run = run_once(spark, folder)
-    return run.state.outcomes.written(run.run_id, "report").drop("run_id")
+    return run_once(spark, folder).outcomes()
 
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +61,7 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_insert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per attempted user of a sync run, the serving rows written."""
-    run = run_once(spark, folder)
-    return run.state.attempted.written(run.run_id, "report").select("user_id", "inserted")
+    return run_once(spark, folder).attempted_users()
 
 
 def progress(user_batches: DataFrame, attempted: DataFrame) -> DataFrame:
@@ -102,7 +100,7 @@ def run_progress(spark: SparkSession, folder: str) -> DataFrame:
                                inputs.read(spark, "item_metadata"), state.ledger.read())
     batches = ix.user_batches(pending)
     run = run_once(spark, folder, state=state)
-    return progress(batches, run.state.attempted.written(run.run_id, "report"))
+    return progress(batches, run.attempted_users())
 
 
 def resume_sync_after_stop(spark: SparkSession, folder: str,

@@ -14,8 +14,8 @@ One run:
    users the ledger accepted go on to upsert ``serving``.  Each sink is one
    Spark write for all users; per-user gating comes from rejected rows and
    from the write failures a remote sink reports for a user.
-3. **Record** per-user outcomes, rejected rows with reasons, and the run
-   metrics.
+3. **Record** the rejected rows with their reasons and the run metrics;
+   per-user outcomes are derived from the staged rows on request.
 
 Every step commits in the state root's log under the run id, so a run that
 stopped is finished by calling it again with the same run id: completed
@@ -71,21 +71,6 @@ REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-OUTCOMES = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("vectors_written", T.LongType()),
-    T.StructField("ledger_written", T.LongType()),
-    T.StructField("serving_written", T.LongType()),
-    T.StructField("inserted", T.LongType()),
-])
-
-ATTEMPTED = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("inserted", T.LongType()),
-])
-
 METRICS = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("run_ts", T.StringType()),
@@ -159,14 +144,6 @@ class SyncState:
     def rejects(self) -> StateTable:
         return self.table("rejects", REJECTS)
 
-    @property
-    def outcomes(self) -> StateTable:
-        return self.table("outcomes", OUTCOMES)
-
-    @property
-    def attempted(self) -> StateTable:
-        return self.table("attempted", ATTEMPTED)
-
     @property
     def metrics(self) -> StateTable:
         return self.table("metrics", METRICS)
@@ -231,6 +208,7 @@ class SyncRun:
     state: SyncState
     run_id: str
     faults: SinkFaults = field(default_factory=SinkFaults)
+    _merges: dict = field(default_factory=dict, init=False, repr=False)
 
     def staged(self) -> DataFrame:
         return self.state.staged.written(self.run_id, "stage")
@@ -242,10 +220,27 @@ class SyncRun:
     # Each sink's outcome is a deterministic function of the staged rows and
     # the reported faults, so a resumed run gates users exactly as the first
     # attempt did.
+    def _remember(self, name: str, build) -> merge.Merge:
+        # A sink's accepted and rejected rows feed the next sink and all the
+        # reports, so each is computed once per handle and kept in memory
+        # (spilling to disk); they are small next to the tables.
+        if name not in self._merges:
+            result = build()
+            self._merges[name] = merge.Merge(result.merged, result.accepted.persist(),
+                                             result.rejected.persist())
+        return self._merges[name]
+
+    def release(self) -> None:
+        """Drop the kept sink outcomes; they are recomputed if asked for again."""
+        for result in self._merges.values():
+            result.accepted.unpersist()
+            result.rejected.unpersist()
+        self._merges.clear()
+
     def user_vectors_merge(self) -> merge.Merge:
-        return merge.upsert_user_vectors(self.state.user_vectors.read(),
-                                         user_vector_rows(self.records()),
-                                         self.faults.user_vectors)
+        return self._remember("user_vectors", lambda: merge.upsert_user_vectors(
+            self.state.user_vectors.read(), user_vector_rows(self.records()),
+            self.faults.user_vectors))
 
     def ledger_input(self) -> DataFrame:
         stopped = self.user_vectors_merge().rejected.select(F.col("namespace").alias("user_id"))
@@ -255,14 +250,16 @@ class SyncRun:
         rows = self.ledger_input().select(
             F.col("point_id").alias("id"), F.col("run_ts").alias("created_at"), "user_id",
             "item_id", F.lit(None).cast("string").alias("query_id"))
-        return merge.append_ledger(self.state.ledger.read(), rows, self.faults.ledger)
+        return self._remember("ledger", lambda: merge.append_ledger(
+            self.state.ledger.read(), rows, self.faults.ledger))
 
     def serving_input(self) -> DataFrame:
         return _without_users(self.ledger_input(), self.ledger_merge().rejected)
 
     def serving_merge(self) -> merge.Merge:
         rows = self.serving_input().select("user_id", "item_id", "point_id")
-        return merge.upsert_serving(self.state.serving.read(), rows, self.faults.serving)
+        return self._remember("serving", lambda: merge.upsert_serving(
+            self.state.serving.read(), rows, self.faults.serving))
 
     def published(self) -> DataFrame:
         """The user-vector rows this run wrote, in record layout."""
@@ -377,11 +374,10 @@ def sync_user_vectors_run(spark: SparkSession, inputs: SyncInputs, state: SyncSt
             return run
 
     if not state.metrics.completed(run_id, "report"):
-        state.outcomes.append(_with_run(run.outcomes(), run_id), run_id, "report")
-        state.attempted.append(_with_run(run.attempted_users(), run_id), run_id, "report")
         state.rejects.append(_with_run(run.rejects(), run_id), run_id, "report")
         run_ts_text = run.staged().select("run_ts").first()["run_ts"]
         state.metrics.append(_with_run(run.metrics(), run_id)
                              .withColumn("run_ts", F.lit(run_ts_text))
                              .select(*METRICS.fieldNames()), run_id, "report")
+    run.release()
     return run

@@ -79,7 +79,9 @@ class CommitLog:
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.path))
-        self._rows = None
+        # This object is the root's only writer, so its cached view stays
+        # current by adding the row it just committed.
+        self._rows = [*self.rows(), Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row)))]
 
     def completed(self, run_id: str, step: str) -> bool:
         return any(r["run_id"] == run_id and r["step"] == step for r in self.rows())

@@ -47,8 +47,7 @@ def medium_folder() -> str:
 @pytest.fixture(scope="session")
 def odd_folder() -> str:
     """The copy of the tables with nulls, repeated rows and repeated keys."""
-    return f"{data_root()}/../odd" if not os.path.isdir(f"{data_root()}/odd") \
-        else f"{data_root()}/odd"
+    return f"{data_root()}/odd"
 
 
 @pytest.fixture()
