@@ -147,30 +147,45 @@ def _staged(state: SyncState, run_id: str, name: str, rows) -> DataFrame:
     return state.spark.read.parquet(path)
 
 
+def query_vector_rows(spark: SparkSession, folder: str, model: ex.ModelFactory,
+                      ledger: DataFrame | None = None,
+                      min_text_size: int = DEFAULT_MIN_TEXT_SIZE) -> DataFrame:
+    """Pending search and pin texts embedded with ``model``, in one layout."""
+    parts = []
+    for kind in (qx.SEARCH_LOG, qx.PIN_LOG):
+        texts = ex.embed(text_rows(spark, folder, kind, min_text_size, ledger=ledger), "text",
+                         model)
+        link = qx.LINK_COLUMN[kind]
+        parts.append(texts.select(
+            "query_id", "user_id", "point_id", "values", "text",
+            F.col(f"metadata.{link}").alias(link),
+            iso_text("metadata.created_at").alias("created_at"),
+            F.lit(kind).alias("log")))
+    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+
+
 def publish_query_vectors(spark: SparkSession, folder: str, model: ex.ModelFactory,
                           run_ts: dt.datetime = DEFAULT_RUN_TS,
                           state: SyncState | None = None, run_id: str | None = None,
-                          min_text_size: int = DEFAULT_MIN_TEXT_SIZE) -> DataFrame:
+                          min_text_size: int = DEFAULT_MIN_TEXT_SIZE,
+                          vectors: DataFrame | None = None) -> DataFrame:
     """Publish this run's search and pin text vectors to user_vectors and the ledger.
 
-    Rows with a null user are rejected.  The ledger rows carry the query id
-    and a null item id, so later runs skip those queries.
+    ``vectors`` are the run's embedded texts (``query_vector_rows``); by
+    default they are computed from the folder against the state's ledger.
+    Rows with a null user are rejected, and rows whose (user, query) the
+    ledger already holds are skipped, so publishing the same rows again
+    writes nothing.  The ledger rows carry the query id and a null item id,
+    so later runs skip those queries.
     """
     state = state or _state(spark, folder, "publish-queries")
     run_id = run_id or uuid.uuid4().hex
 
     def embedded() -> DataFrame:
-        parts = []
-        for kind in (qx.SEARCH_LOG, qx.PIN_LOG):
-            texts = ex.embed(text_rows(spark, folder, kind, min_text_size,
-                                       ledger=state.ledger.read()), "text", model)
-            link = qx.LINK_COLUMN[kind]
-            parts.append(texts.select(
-                "query_id", "user_id", "point_id", "values", "text",
-                F.col(f"metadata.{link}").alias(link),
-                iso_text("metadata.created_at").alias("created_at"),
-                F.lit(kind).alias("log")))
-        return parts[0].unionByName(parts[1], allowMissingColumns=True)
+        rows = vectors if vectors is not None else query_vector_rows(
+            spark, folder, model, state.ledger.read(), min_text_size)
+        return qx.drop_processed_queries(rows.withColumnRenamed("query_id", "id"),
+                                         state.ledger.read()).withColumnRenamed("id", "query_id")
 
     staged = _staged(state, run_id, "queries", embedded)
     valid = staged.where(F.col("user_id").isNotNull())
