@@ -144,3 +144,26 @@ WHERE NOT EXISTS (SELECT 1 FROM serving s
                   WHERE s.user_id IS NOT DISTINCT FROM r.user_id
                     AND s.item_id IS NOT DISTINCT FROM r.item_id)
 """
+
+
+class HttpFetcher:
+    """Fetch a link over HTTP(S) with a timeout; picklable, for ``fetch_images``.
+
+    Returns (status, body) for any HTTP answer, including error statuses,
+    and raises for links it cannot reach or parse.
+    """
+
+    def __init__(self, timeout: float = 10.0, user_agent: str = "Mozilla/5.0"):
+        self.timeout = timeout
+        self.user_agent = user_agent
+
+    def __call__(self, link: str) -> tuple[int, bytes]:
+        import urllib.error
+        import urllib.request
+
+        request = urllib.request.Request(link, headers={"User-Agent": self.user_agent})
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout) as response:
+                return response.status, response.read()
+        except urllib.error.HTTPError as error:
+            return error.code, error.read() or b""
