@@ -1,3 +1,58 @@
-"""Cleans a document corpus in stages and packs it for training."""
+"""Cleans a document corpus in stages and packs it for training.
 
-STAGES = []
+Every stage takes all documents that the one before it kept and returns
+them in the columns of ``documents``; the last returns token sequences.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tessera.llm.contamination import drop_contaminated
+from tessera.llm.line_duplicates import drop_repeated_passages
+from tessera.llm.near_duplicates import keep_one_of_each
+from tessera.llm.packing import pack_for_training
+from tessera.llm.quality import keep_good_documents
+from tessera.llm.textblocks import write_table
+
+
+def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    return keep_good_documents(spark, docs, sf_dir)
+
+
+def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that an earlier document has."""
+    return drop_repeated_passages(spark, docs, sf_dir)
+
+
+def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return keep_one_of_each(spark, docs, sf_dir)
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that contain a benchmark item."""
+    return drop_contaminated(spark, docs, sf_dir)
+
+
+def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the remaining documents into token sequences."""
+    return pack_for_training(spark, docs, sf_dir)
+
+
+STAGES = [
+    ("quality", quality),
+    ("line dedup", line_dedup),
+    ("near dedup", near_dedup),
+    ("decontamination", decontamination),
+    ("packing", packing),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``; each result is written and read again."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = write_table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -162,3 +162,8 @@ def pack_all_documents(spark: SparkSession, folder: str, tokenizers: str | None
                             tokenizer_definition(tokenizers, "word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def pack_for_training(spark: SparkSession, docs: DataFrame, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of ``docs`` with their token ids, in sequences for training."""
+    return pack_documents(docs, tokenizer_definition(tokenizers, "word_bpe_49k.json"))

@@ -80,15 +80,17 @@ class _Kernel:
         self.mean, self.deviation = mean, np.maximum(deviation, 1e-6)
         self.frequencies = np.random.default_rng(5).normal(0, 0.5 / np.sqrt(STATISTICS / 4), (STATISTICS, FEATURES))
 
-    def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
-        values = batch.column("statistics").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    def __call__(self, values: np.ndarray) -> np.ndarray:
         angles = np.clip((values - self.mean) / self.deviation, -5, 5) @ self.frequencies
         return np.column_stack([np.ones(len(angles)), np.cos(angles), np.sin(angles)])
 
 
-def _fold_of(batch: pa.RecordBatch) -> np.ndarray:
+def _values(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("statistics").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, STATISTICS)
+
+
+def _fold_of(values: np.ndarray) -> np.ndarray:
     """Rows with the same statistics fall into the same fold."""
-    values = batch.column("statistics").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
     return (np.abs(values.sum(axis=1)).view(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(20)) % FOLDS
 
 
@@ -96,7 +98,8 @@ def _normal_equations(batches: Iterator[pa.RecordBatch], kernel: _Kernel) -> Ite
     """Sums of one partition: a matrix of products, with the labels as last column, per fold."""
     sums = np.zeros((FOLDS, 2 * FEATURES + 1, 2 * FEATURES + 2))
     for batch in batches:
-        x, y, fold = kernel(batch), batch.column("quality").to_numpy(zero_copy_only=False), _fold_of(batch)
+        x, fold = kernel(_values(batch)), _fold_of(_values(batch))
+        y = batch.column("quality").to_numpy(zero_copy_only=False)
         for k in range(FOLDS):
             own = x[fold == k]
             sums[k] += own.T @ np.column_stack([own, y[fold == k]])
@@ -112,7 +115,7 @@ def _solve(sums: np.ndarray) -> np.ndarray:
 def _fold_scores(batches, kernel: _Kernel, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Scores of labelled rows by the weights that did not see their fold."""
     for batch in batches:
-        raw = np.einsum("ij,ij->i", kernel(batch), weights[_fold_of(batch)])
+        raw = np.einsum("ij,ij->i", kernel(_values(batch)), weights[_fold_of(_values(batch))])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.round(np.clip(raw, -1, 2) * BINS / 3) * 3 / BINS), batch.column("quality")],
             names=["raw", "quality"])
@@ -124,13 +127,15 @@ class QualityModel:
     def __init__(self, kernel, weights, boundaries, values) -> None:
         self.kernel, self.weights, self.boundaries, self.values = kernel, weights, boundaries, values
 
+    def scores(self, values: np.ndarray) -> np.ndarray:
+        if self.kernel is None:
+            return np.full(len(values), 0.5)
+        return np.interp(self.kernel(values) @ self.weights, self.boundaries, self.values)
+
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if self.kernel is None:
-                score = np.full(batch.num_rows, 0.5)
-            else:
-                score = np.interp(self.kernel(batch) @ self.weights, self.boundaries, self.values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(self.scores(_values(batch)))],
+                                             names=["doc_id", "score"])
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel:
@@ -181,12 +186,13 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return quality_scores(statistics, model).select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those that the classifier rejects; columns stay as they are.
+def _accepted(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
+    for part, data, offsets in text_blocks(batches):
+        scores = model.scores(_text_statistics(data, offsets).astype(np.float32))
+        yield part.filter(pa.array(scores >= 0.5))
 
-    A document goes when any row with its id is rejected for its own text.
-    """
-    statistics = document_statistics(docs)
-    model = fit_quality(statistics, spark.read.parquet(f"{folder}/labels.parquet"))
-    rejected = quality_scores(statistics, model).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` without those that the classifier rejects; columns stay as they are."""
+    model = fit_quality(document_statistics(docs), spark.read.parquet(f"{folder}/labels.parquet"))
+    return docs.mapInArrow(partial(_accepted, model=model), docs.schema)
