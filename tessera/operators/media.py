@@ -150,7 +150,7 @@ class HttpFetcher:
     """Fetch a link over HTTP(S) with a timeout; picklable, for ``fetch_images``.
 
     Returns (status, body) for any HTTP answer, including error statuses,
-    and raises for links it cannot reach or parse.
+    and raises for links it cannot reach or parse and for other schemes.
     """
 
     def __init__(self, timeout: float = 10.0, user_agent: str = "Mozilla/5.0"):
@@ -161,6 +161,8 @@ class HttpFetcher:
         import urllib.error
         import urllib.request
 
+        if not link.lower().startswith(("http://", "https://")):
+            raise ValueError(f"not an HTTP link: {link[:100]}")
         request = urllib.request.Request(link, headers={"User-Agent": self.user_agent})
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as response:

@@ -14,11 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Pages that end within this many rows use Spark's top-k (ordered limit with
-# offset), which keeps at most that many rows per task; later pages number
-# all rows instead.
-TOP_K_ROWS = 100_000
-
+from tessera.session import new_work_folder
 
 def ascending(keys: Sequence[str]) -> list[Column]:
     """Ascending order on ``keys`` with nulls last."""
@@ -34,10 +30,15 @@ def _range_partitions(df: DataFrame, partitions: int | None) -> int:
 
 def _ranged(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
     # An explicit partition count keeps adaptive execution from merging
-    # ranges, so the partition id is a stable rank of the range.
+    # ranges, so the partition id is a stable rank of the range.  Every
+    # evaluation would sample its own ranges, so the rows are written once
+    # and both the numbering and the offsets read that copy.
     count = _range_partitions(df, partitions)
-    return (df.repartitionByRange(count, *ascending(keys))
-            .withColumn("_range", F.spark_partition_id()))
+    path = new_work_folder(df.sparkSession, "ranges")
+    ranged = (df.repartitionByRange(count, *ascending(keys))
+              .withColumn("_range", F.spark_partition_id()))
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], sums: dict[str, Column],
@@ -86,8 +87,6 @@ def page(df: DataFrame, keys: Sequence[str], n: int | None, index: int = 0) -> D
     if n < 0 or index < 0:
         raise ValueError("page size and index must not be negative")
     start = index * n
-    if start + n <= TOP_K_ROWS:
-        return df.orderBy(*ascending(keys)).offset(start).limit(n)
     numbered = number_rows(df, keys, "_seq")
     return (numbered.where((F.col("_seq") > start) & (F.col("_seq") <= start + n))
             .drop("_seq"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,25 +124,22 @@ def bootstrap_user_vectors(spark: SparkSession, folder: str,
     return run.published()
 
 
-def sync_until_fixpoint(spark: SparkSession, folder: str, max_runs: int = 1000) -> DataFrame:
+def sync_until_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat the sync on its own state until a run writes nothing.
 
     Rows the per-listing dedup held back stay pending and are written by a
-    later run; the loop ends after the first run that writes nothing.
-    ``max_runs`` only guards against a state that never converges and
-    raises instead of returning partial results.
+    later run; the loop ends after the first run that writes nothing.  Every
+    other run writes pairs that are pending no more, so it does end.
     """
     state = fresh_state(spark, folder, "fixpoint")
     inputs = SyncInputs.in_folder(folder)
     written: list[DataFrame] = []
-    for number in range(1, max_runs + 1):
+    for number in count(1):
         run = sync_user_vectors_run(spark, inputs, state, run_ts=DEFAULT_RUN_TS)
         published = run.published()
         if published.isEmpty():
             break
         written.append(published.withColumn("run", F.lit(number).cast("bigint")))
-    else:
-        raise RuntimeError(f"no fixpoint after {max_runs} runs")
     columns = ["namespace", "id", "item_id", "listing_id", "values", "run"]
     if not written:
         return spark.createDataFrame([], "namespace string, id string, item_id string, "
@@ -152,17 +150,19 @@ def sync_until_fixpoint(spark: SparkSession, folder: str, max_runs: int = 1000)
     return result.select(*columns)
 
 
-def paged_sync(spark: SparkSession, folder: str, n: int = 1000) -> DataFrame:
+def paged_sync(spark: SparkSession, folder: str, n: int = 1000,
+               state: SyncState | None = None) -> DataFrame:
     """Sync pending items in pages of ``n`` rows in (user, item) order.
 
     The pending set is numbered once; page ``p`` holds rows ``p*n+1`` to
     ``p*n+n`` and is published (with its own per-listing dedup) before the
-    next page.  Each page is its own run, so a restart continues with the
-    first page whose run did not finish.
+    next page.  Each page is its own run; called again with the ``state`` of
+    a stopped call, it continues with the first page that was not fully
+    written.
     """
     if n <= 0:
         raise ValueError("page size must be positive")
-    state = fresh_state(spark, folder, "paged")
+    state = state or fresh_state(spark, folder, "paged")
     inputs = SyncInputs.in_folder(folder)
     pending = ix.pending_items(inputs.read(spark, "click_out"), inputs.read(spark, "saved"),
                                inputs.read(spark, "item_metadata"), state.ledger.read())

@@ -71,6 +71,8 @@ REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+REFUSED = T.StructType([T.StructField("user_id", T.StringType())])
+
 METRICS = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("run_ts", T.StringType()),
@@ -144,6 +146,11 @@ class SyncState:
     def rejects(self) -> StateTable:
         return self.table("rejects", REJECTS)
 
+    @property
+    def refused(self) -> StateTable:
+        """Users whose write failed, per run and sink."""
+        return self.table("refused", REFUSED)
+
     @property
     def metrics(self) -> StateTable:
         return self.table("metrics", METRICS)
@@ -209,6 +216,18 @@ class SyncRun:
     run_id: str
     faults: SinkFaults = field(default_factory=SinkFaults)
     _merges: dict = field(default_factory=dict, init=False, repr=False)
+    _released: bool = field(default=False, init=False, repr=False)
+
+    def failed_users(self, sink: str) -> DataFrame | None:
+        """Users that the sink refused: as an earlier attempt recorded, else as reported now."""
+        if self.state.refused.completed(self.run_id, sink):
+            return self.state.refused.written(self.run_id, sink)
+        return getattr(self.faults, sink)
+
+    def remember_failed_users(self, sink: str) -> None:
+        failed = self.failed_users(sink)
+        if failed is not None:
+            self.state.refused.append(failed.select("user_id").distinct(), self.run_id, sink)
 
     def staged(self) -> DataFrame:
         return self.state.staged.written(self.run_id, "stage")
@@ -218,12 +237,14 @@ class SyncRun:
         return self.staged().where(F.col("keep"))
 
     # Each sink's outcome is a deterministic function of the staged rows and
-    # the reported faults, so a resumed run gates users exactly as the first
-    # attempt did.
+    # the recorded failures, so a resumed run gates users exactly as the
+    # first attempt did.
     def _remember(self, name: str, build) -> merge.Merge:
         # A sink's accepted and rejected rows feed the next sink and all the
         # reports, so each is computed once per handle and kept in memory
         # (spilling to disk); they are small next to the tables.
+        if self._released:
+            return build()
         if name not in self._merges:
             result = build()
             self._merges[name] = merge.Merge(result.merged, result.accepted.persist(),
@@ -236,11 +257,12 @@ class SyncRun:
             result.accepted.unpersist()
             result.rejected.unpersist()
         self._merges.clear()
+        self._released = True
 
     def user_vectors_merge(self) -> merge.Merge:
         return self._remember("user_vectors", lambda: merge.upsert_user_vectors(
             self.state.user_vectors.read(), user_vector_rows(self.records()),
-            self.faults.user_vectors))
+            self.failed_users("user_vectors")))
 
     def ledger_input(self) -> DataFrame:
         stopped = self.user_vectors_merge().rejected.select(F.col("namespace").alias("user_id"))
@@ -251,7 +273,7 @@ class SyncRun:
             F.col("point_id").alias("id"), F.col("run_ts").alias("created_at"), "user_id",
             "item_id", F.lit(None).cast("string").alias("query_id"))
         return self._remember("ledger", lambda: merge.append_ledger(
-            self.state.ledger.read(), rows, self.faults.ledger))
+            self.state.ledger.read(), rows, self.failed_users("ledger")))
 
     def serving_input(self) -> DataFrame:
         return _without_users(self.ledger_input(), self.ledger_merge().rejected)
@@ -259,7 +281,7 @@ class SyncRun:
     def serving_merge(self) -> merge.Merge:
         rows = self.serving_input().select("user_id", "item_id", "point_id")
         return self._remember("serving", lambda: merge.upsert_serving(
-            self.state.serving.read(), rows, self.faults.serving))
+            self.state.serving.read(), rows, self.failed_users("serving")))
 
     def published(self) -> DataFrame:
         """The user-vector rows this run wrote, in record layout."""
@@ -356,7 +378,7 @@ def sync_user_vectors_run(spark: SparkSession, inputs: SyncInputs, state: SyncSt
         rows = stage_rows(pending, state.serving.read(), inputs.read(spark, "item_vectors"),
                           run_ts or utc_now())
         state.staged.append(rows, run_id, "stage")
-    if stop_after == "stage" or run.staged().isEmpty():
+    if stop_after == "stage":
         return run
 
     steps = (("user_vectors", state.user_vectors, lambda: run.user_vectors_merge()),
@@ -364,8 +386,11 @@ def sync_user_vectors_run(spark: SparkSession, inputs: SyncInputs, state: SyncSt
              ("serving", state.serving, lambda: run.serving_merge()))
     for name, table, outcome in steps:
         if not table.completed(run_id, "publish"):
+            run.remember_failed_users(name)
             result = outcome()
-            if name == "ledger":
+            if result.accepted.isEmpty():
+                pass  # nothing to write, so the table keeps its version
+            elif name == "ledger":
                 table.append(result.accepted.select(*schemas.LEDGER.fieldNames()),
                              run_id, "publish")
             else:
@@ -375,7 +400,8 @@ def sync_user_vectors_run(spark: SparkSession, inputs: SyncInputs, state: SyncSt
 
     if not state.metrics.completed(run_id, "report"):
         state.rejects.append(_with_run(run.rejects(), run_id), run_id, "report")
-        run_ts_text = run.staged().select("run_ts").first()["run_ts"]
+        first = run.staged().select("run_ts").first()
+        run_ts_text = first["run_ts"] if first else iso_text_of(run_ts or utc_now())
         state.metrics.append(_with_run(run.metrics(), run_id)
                              .withColumn("run_ts", F.lit(run_ts_text))
                              .select(*METRICS.fieldNames()), run_id, "report")

@@ -71,11 +71,13 @@ def ship_code_of(spark: SparkSession, obj) -> None:
     this for their own functions and for the fetcher or model factory they
     are given, the same as passing the package with ``--py-files``.  The zip
     is built once per session on the driver and Spark copies it to every
-    executor.  Objects from ``__main__``, built-in modules or single-file
+    executor.  Installed packages are left to the workers' own copies, and
+    objects from ``__main__``, built-in modules or single-file
     modules are left to cloudpickle.
     """
     import os
     import sys
+    import sysconfig
     import zipfile
 
     module = getattr(obj, "__module__", None) or type(obj).__module__
@@ -86,6 +88,8 @@ def ship_code_of(spark: SparkSession, obj) -> None:
             or not getattr(top, "__path__", None):
         return
     source = os.path.dirname(top.__file__)
+    if source.startswith(tuple(sysconfig.get_paths()[x] for x in ("purelib", "platlib", "stdlib"))):
+        return
     archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-py-"), f"{name}.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(source):

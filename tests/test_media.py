@@ -91,3 +91,9 @@ def test_embedding_does_not_depend_on_batching(spark, batch_size):
 def test_embedding_bytes(spark):
     df = spark.createDataFrame([(b"\x05abc",)], "content binary")
     assert ex.embed(df, F.col("content"), length_model).first()["values"] == [4.0, 5.0]
+
+
+def test_http_fetcher_refuses_other_schemes():
+    from tessera.operators.media import HttpFetcher
+    with pytest.raises(ValueError):
+        HttpFetcher()("file:///etc/hostname")

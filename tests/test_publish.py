@@ -117,3 +117,38 @@ def test_replay_writes_the_serving_rejects(spark, small_folder):
     before = sorted((tuple(r) for r in served.collect()), key=str)
     publish.replay_serving_rejects(state.serving, rejects, "replay-2")
     assert sorted((tuple(r) for r in state.serving.read().collect()), key=str) == before
+
+
+def test_resume_remembers_users_that_a_sink_refused(spark, small_folder):
+    state = publish.fresh_state(spark, small_folder, "refused")
+    inputs = SyncInputs.in_folder(small_folder)
+    staged = sync_user_vectors_run(spark, inputs, state, run_ts=DEFAULT_RUN_TS, run_id="r1",
+                                   stop_after="stage")
+    user = staged.records().select("user_id").first()["user_id"]
+    failed = spark.createDataFrame([(user,)], "user_id string")
+    sync_user_vectors_run(spark, inputs, state, run_ts=DEFAULT_RUN_TS, run_id="r1",
+                          faults=SinkFaults(user_vectors=failed), stop_after="user_vectors")
+    sync_user_vectors_run(spark, inputs, state, run_ts=DEFAULT_RUN_TS, run_id="r1")
+    assert state.ledger.written("r1", "publish").where(F.col("user_id") == user).isEmpty()
+
+
+def test_idle_run_writes_no_state_table_but_its_metrics(spark, small_folder):
+    state = publish.fresh_state(spark, small_folder, "idle")
+    nothing = publish.items.pending_items(spark, small_folder).limit(0)
+    run = sync_user_vectors_run(spark, SyncInputs.in_folder(small_folder), state,
+                                run_ts=DEFAULT_RUN_TS, pending=nothing)
+    names = {row["table_name"] for row in state.log.rows()}
+    assert not names & {"user_vectors", "ledger", "serving"}
+    row = state.metrics.written(run.run_id, "report").first()
+    assert (row["users_attempted"], row["rows_inserted"], row["success_rate"]) == (0, 0, 0.0)
+
+
+def test_every_position_is_given_once_with_other_columns_kept(spark):
+    from tessera.operators import paging
+    rows = spark.range(300_000).withColumn("other", F.xxhash64("id"))
+    numbered = paging.number_rows(rows, ["other", "id"])
+    found = numbered.agg(F.count_distinct("seq"), F.min("seq"), F.max("seq"), F.count_distinct("id")).first()
+    assert tuple(found) == (300_000, 1, 300_000, 300_000)
+    pages = [paging.page(rows, ["id"], 100_000, i) for i in range(3)]
+    assert [p.agg(F.min("id"), F.max("id"), F.count("*")).first()[:] for p in pages] == [
+        (i * 100_000, i * 100_000 + 99_999, 100_000) for i in range(3)]
