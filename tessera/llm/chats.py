@@ -32,18 +32,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     """
     same_message = Window.partitionBy("conv_id", "message")
     earlier_messages = Window.partitionBy("conv_id").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
+    all_of_message = same_message.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     restarted = F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))
     regenerated = F.when(F.col("kind") == "regenerate", F.col("seq"))
     return (events.repartition("conv_id")
             .withColumn("withdrawn", F.max(regenerated).over(earlier_messages))
             .withColumn("from", F.max(restarted).over(same_message))
+            .withColumn("role", F.coalesce(F.first("role", ignorenulls=True).over(all_of_message), F.lit("")))
             .where("(withdrawn is null or seq > withdrawn) and (from is null or seq >= from)")
-            .groupBy("conv_id", "message")
-            .agg(F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"),
-                                                      F.coalesce("role", F.lit("")).alias("role")))).alias("parts"))
-            .select("conv_id", "message",
-                    F.coalesce(F.get(F.filter("parts.role", lambda x: x != ""), F.lit(0)), F.lit("")).alias("role"),
-                    F.array_join("parts.text", "").alias("text")))
+            .groupBy("conv_id", "message", "role")
+            .agg(F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text")))).alias("parts"))
+            .select("conv_id", "message", "role", F.array_join("parts.text", "").alias("text")))
 
 
 def render_chats(messages: DataFrame) -> DataFrame:
