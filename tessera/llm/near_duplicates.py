@@ -218,3 +218,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
 def two_word_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near duplicates of all documents by two-word shingles at a similarity of 0.8."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words_per_shingle=2)
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with only the first document of each group of near duplicates by five-word shingles."""
+    surplus = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
