@@ -22,7 +22,7 @@ BANDS, ROWS = 20, 4
 # standard deviations below 0.8.
 LEAST_ESTIMATE = 0.62
 # Half of what one comparison holds at once: members, and words of theirs.
-CHUNK, CHUNK_WORDS = 256, 1 << 21
+CHUNK, CHUNK_WORDS = 1024, 1 << 21
 
 _DRAWN = np.random.default_rng(11).integers(0, 1 << 31, (2, BANDS * ROWS, 1), dtype=np.uint32)
 _FACTORS, _SHIFTS = _DRAWN[0] * np.uint32(2) + np.uint32(1), _DRAWN[1]
