@@ -8,10 +8,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.textblocks import shingle_sets, text_blocks, word_hashes
+from tessera.llm.textblocks import MARKS, flat_text, shingle_sets, text_blocks, word_hashes
 from tessera.session import ship_code_of
 
 # Items of one index, which every task holds; more items take further passes.
@@ -25,9 +26,12 @@ K1, B = 1.2, 0.75
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
 
+def _lowered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return flat_text(pc.utf8_lower(texts))
+
+
 def _hashed(text: str) -> np.ndarray:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return word_hashes(data, np.array([0, len(data)]))[0]
+    return word_hashes(*_lowered(pa.array([text])), MARKS)[0]
 
 
 def _shingles(words: np.ndarray) -> np.ndarray:
@@ -46,7 +50,7 @@ class ItemIndex:
         self.ids = [item for item, _ in items]
         self.parts = []
         for (_, text), own in zip(items, words):
-            answer = min(max(len(_SENTENCE_END.split(text.strip())[-1].split()), SHINGLE_WORDS), len(own))
+            answer = min(max(len(_hashed(_SENTENCE_END.split(text.strip())[-1])), SHINGLE_WORDS), len(own))
             question = own[:max(len(own) - answer, SHINGLE_WORDS)] if answer < len(own) else own
             self.parts.append((_shingles(question), _shingles(own[len(own) - answer:]), len(own)))
         sizes = np.array([len(x) for x in words])
@@ -107,13 +111,13 @@ class ItemIndex:
                                        for i in range(len(words) - size + 1)] or [words[:0]])
         return np.isin(question, shingles).mean(), np.isin(answer, shingles).mean()
 
-    def search(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[dict[int, tuple[float, float]]]:
+    def search(self, texts: pa.Array) -> Iterator[dict[int, tuple[float, float]]]:
         """For each text the items that it contains, with the best overlaps.
 
         A text is read in passages of twice the longest item's words that
         overlap by half, so every item lies within one of them.
         """
-        words, bounds = word_hashes(data, offsets)
+        words, bounds = word_hashes(*_lowered(texts), MARKS)
         terms = self.places(words)
         least = LEAST_SCORE - self.common - 1e-6
         sums = np.concatenate([[0], np.cumsum(self.bound[terms], dtype=np.float64)])
@@ -137,7 +141,7 @@ class ItemIndex:
 
 def build_indexes(items: DataFrame) -> Iterator[ItemIndex]:
     """Indexes of all ``items`` (item_id, text) with words, each of a bounded number of them."""
-    items = items.where(F.col("text").rlike(r"[^ \t-\r]")).select("item_id", "text").distinct()
+    items = items.where(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).select("item_id", "text").distinct()
     passes = -(-items.count() // (INDEX_ITEMS // 2))
     for i in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect()
@@ -146,8 +150,8 @@ def build_indexes(items: DataFrame) -> Iterator[ItemIndex]:
 
 
 def _matches(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
-    for part, data, offsets in text_blocks(batches):
-        rows = [(doc, item, *both) for doc, found in zip(part.column("doc_id").to_pylist(), index.value.search(data, offsets))
+    for part, _, _ in text_blocks(batches):
+        rows = [(doc, item, *both) for doc, found in zip(part.column("doc_id").to_pylist(), index.value.search(part.column("text")))
                 for item, both in found.items()]
         if rows:
             yield pa.RecordBatch.from_arrays(
@@ -160,8 +164,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id and the shares of five-word shingles of the
     item's question and answer found together in one passage, both at least
-    0.8.  Case of A-Z does not matter.  Null and empty texts contain
-    nothing, and items without words are contained nowhere.
+    0.8.  Case and ASCII punctuation do not matter.  Null and empty texts
+    contain nothing, and items without words are contained nowhere.
     """
     spark = docs.sparkSession
     ship_code_of(spark, find_contamination)
@@ -174,8 +178,8 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _without_items(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
-    for part, data, offsets in text_blocks(batches):
-        yield part.filter(pa.array([not found for found in index.value.search(data, offsets)], pa.bool_()))
+    for part, _, _ in text_blocks(batches):
+        yield part.filter(pa.array([not found for found in index.value.search(part.column("text"))], pa.bool_()))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

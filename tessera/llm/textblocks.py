@@ -18,7 +18,9 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z hash as a-z
-_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# All of ASCII but letters and digits.
+MARKS = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
 
 
 def write_table(df: DataFrame, purpose: str) -> DataFrame:
@@ -70,12 +72,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACES) -> tuple[np.ndarray, ...]:
     """Start and end byte of every word, and the number of words before each text.
 
-    Words are runs of anything but ASCII white space.
+    Words are runs of anything but the bytes ``between`` them, ASCII white
+    space by default.
     """
-    inside = ~_IS_SPACE[data]
+    inside = ~between[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -88,9 +91,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word with A-Z in lower case, and the words before each text."""
-    starts, ends, bounds = word_spans(data, offsets)
+    starts, ends, bounds = word_spans(data, offsets, between)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
     sums = np.zeros(len(data) + 1, np.uint64)

@@ -62,9 +62,9 @@ def test_passages(spark, odd, nothing):
 
 
 def test_contamination(spark, odd, nothing):
-    items = spark.createDataFrame([(1, "What is w1 plus w2 then? It is surely w3 and w4."), (2, "Two words"), (3, None)],
+    items = spark.createDataFrame([(1, "What is w1 plus w2 then? It is surely w3 and é4."), (2, "Two words"), (3, None), (4, "?!")],
                                   "item_id long, text string")
-    rows = [(30, prose(9, 300) + " what is W1 plus w2 then? It is surely w3 and w4. " + prose(10, 300), ""),
+    rows = [(30, prose(9, 300) + " (what is W1 plus w2 then? It is surely w3 and É4.*** " + prose(10, 300), ""),
             (31, prose(11, 300), ""), (32, "What is w1 plus w2 then?", ""), (33, "Only two words here", "")]
     found = contamination.find_contamination(spark.createDataFrame(rows, DOCS).union(odd), items)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(30, 1), (33, 2)}
