@@ -74,6 +74,26 @@ def _smallest_category(item_metadata: DataFrame) -> DataFrame:
                  .alias("_cat")))
 
 
+def unprocessed_pairs(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The best interaction (type, then point) of each pair that the ledger lacks."""
+    best = (rows.groupBy("user_id", "item_id")
+            .agg(F.min(F.struct("interaction_type", "point_id")).alias("_best")))
+    return (drop_processed(best, ledger)
+            .select("user_id", "item_id", "_best.point_id", "_best.interaction_type"))
+
+
+def with_smallest_category(pairs: DataFrame, item_metadata: DataFrame) -> DataFrame:
+    """Inner-join each pair to the smallest category of its item.
+
+    Adaptive execution splits popular items only if the join has shuffles of
+    its own.  It would reuse that of the categories' aggregation, so these
+    narrow rows are dealt out by another key in between.
+    """
+    categories = _smallest_category(item_metadata).repartition("_cat_id", "_cat")
+    return (pairs.join(categories, pairs["item_id"] == categories["_cat_id"], "inner")
+            .select(*pairs.columns, F.col("_cat.category_type").alias("category_type")))
+
+
 def pending_items(click_out: DataFrame, saved: DataFrame, item_metadata: DataFrame,
                   ledger: DataFrame) -> DataFrame:
     """One row per unprocessed (user, item) pair with its winning interaction.
@@ -86,15 +106,7 @@ def pending_items(click_out: DataFrame, saved: DataFrame, item_metadata: DataFra
     partitioned by (user, item), and joins the catalog last.
     """
     candidates = _with_point(click_out, CLICK).unionByName(_with_point(saved, SAVE))
-    best = (candidates.groupBy("user_id", "item_id")
-            .agg(F.min(F.struct("interaction_type", "point_id")).alias("_best")))
-    unprocessed = best.join(ledger_item_pairs(ledger), ["user_id", "item_id"], "left_anti")
-    categories = _smallest_category(item_metadata)
-    return (unprocessed.join(categories, unprocessed["item_id"] == categories["_cat_id"], "inner")
-            .select("user_id", "item_id",
-                    F.col("_best.point_id").alias("point_id"),
-                    F.col("_best.interaction_type").alias("interaction_type"),
-                    F.col("_cat.category_type").alias("category_type")))
+    return with_smallest_category(unprocessed_pairs(candidates, ledger), item_metadata)
 
 
 def concat_key_collisions(categorized: DataFrame, ledger: DataFrame) -> DataFrame:

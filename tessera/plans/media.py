@@ -109,13 +109,15 @@ def pin_text_vectors(spark: SparkSession, folder: str, model: ex.ModelFactory,
 def image_vectors(spark: SparkSession, folder: str, fetcher: mx.Fetcher,
                   model: ex.ModelFactory, batch_size: int = DEFAULT_BATCH_SIZE,
                   work: str | None = None, serving: DataFrame | None = None) -> DataFrame:
-    """Unseen, fetched image rows embedded with ``model``, written as a table."""
+    """Unseen, fetched image rows embedded with ``model``, written as a table.
+
+    The model sees each image once, however many rows share its link.
+    """
     work = work or new_work_folder(spark, "image-vectors")
     rows, fetched = image_dataset(spark, folder, fetcher, work, serving)
     content = fetched.where(F.col("format").isNotNull()).select("image_location", "content")
-    embedded = ex.embed(rows.join(content, "image_location", "inner"), "content", model,
-                        batch_size=batch_size).drop("content")
-    return _written(embedded, f"{work}/vectors")
+    embedded = ex.embed(content, "content", model, batch_size=batch_size).drop("content")
+    return _written(rows.join(embedded, "image_location"), f"{work}/vectors")
 
 
 def user_image_vectors(spark: SparkSession, folder: str, fetcher: mx.Fetcher,
@@ -226,7 +228,7 @@ def publish_image_vectors(spark: SparkSession, folder: str, fetcher: mx.Fetcher,
 
     Rows with a null user or a null or empty item are rejected; when kept
     rows repeat a (user, item), the smallest point id is published and the
-    rest held back.
+    rest held back.  Rejected rows are written with their reason.
     """
     state = state or _state(spark, folder, "publish-images")
     run_id = run_id or uuid.uuid4().hex
@@ -234,7 +236,11 @@ def publish_image_vectors(spark: SparkSession, folder: str, fetcher: mx.Fetcher,
         spark, folder, fetcher, model, work=f"{state.root}/images/{run_id}",
         serving=state.serving.read()))
     item = F.col("item_id")
-    valid = staged.where(F.col("user_id").isNotNull() & item.isNotNull() & (item != ""))
+    reason = (F.when(F.col("user_id").isNull(), F.lit("null_user"))
+              .when(item.isNull() | (item == ""), F.lit("empty_item_id")))
+    valid = staged.where(reason.isNull())
+    rejects = staged.select("user_id", "item_id", "point_id", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
     first = (valid.groupBy("user_id", "item_id")
              .agg(F.min("point_id").alias("_first")))
     kept = valid.join(first, ["user_id", "item_id"]).where(F.col("point_id") == F.col("_first")) \
@@ -256,8 +262,10 @@ def publish_image_vectors(spark: SparkSession, folder: str, fetcher: mx.Fetcher,
     def serving_rows(rows: DataFrame) -> DataFrame:
         return rows.select("user_id", "item_id", "point_id")
 
-    publish_gated(Sinks(state.user_vectors, state.ledger, state.serving), run_id, kept,
-                  vector_rows, ledger_rows, serving_rows)
+    sink_rejects = publish_gated(Sinks(state.user_vectors, state.ledger, state.serving), run_id,
+                                 kept, vector_rows, ledger_rows, serving_rows)
+    _written(rejects.unionByName(sink_rejects, allowMissingColumns=True),
+             f"{state.root}/rejects/{run_id}-images")
     published = state.ledger.written(run_id, "publish").select("user_id", "id")
     return (kept.join(published, (kept["user_id"] == published["user_id"])
                       & (kept["point_id"] == published["id"]), "left_semi")

@@ -191,12 +191,18 @@ def paged_sync(spark: SparkSession, folder: str, n: int = 1000,
     return result
 
 
-def upsert_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge a run's records into user_vectors; return the table after the merge."""
-    state = fresh_state(spark, folder, "upsert-vectors")
+def upsert_user_vectors(spark: SparkSession, folder: str,
+                        state: SyncState | None = None,
+                        faults: SinkFaults | None = None) -> DataFrame:
+    """Merge a run's records into user_vectors; return the table after the merge.
+
+    Rejected records are written to the state's rejects with their reason.
+    """
+    state = state or fresh_state(spark, folder, "upsert-vectors")
     run = sync_user_vectors_run(spark, SyncInputs.in_folder(folder), state,
-                                run_ts=DEFAULT_RUN_TS, stop_after="user_vectors")
-    del run
+                                run_ts=DEFAULT_RUN_TS, stop_after="user_vectors", faults=faults)
+    run.record_rejects("user_vectors")
+    run.release()
     return (state.user_vectors.read()
             .select("namespace", "id", F.col("metadata.item_id").alias("item_id"),
                     F.col("metadata.listing_id").alias("listing_id"), "values"))
@@ -210,11 +216,18 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return state.ledger.read()
 
 
-def upsert_serving(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert a run's serving rows; return the serving table after the merge."""
-    state = fresh_state(spark, folder, "upsert-serving")
-    sync_user_vectors_run(spark, SyncInputs.in_folder(folder), state, run_ts=DEFAULT_RUN_TS,
-                          stop_after="serving")
+def upsert_serving(spark: SparkSession, folder: str, state: SyncState | None = None,
+                   faults: SinkFaults | None = None) -> DataFrame:
+    """Upsert a run's serving rows; return the serving table after the merge.
+
+    Rejected rows are written to the state's rejects with their reason, from
+    where ``replay_serving_rejects`` can take them.
+    """
+    state = state or fresh_state(spark, folder, "upsert-serving")
+    run = sync_user_vectors_run(spark, SyncInputs.in_folder(folder), state,
+                                run_ts=DEFAULT_RUN_TS, stop_after="serving", faults=faults)
+    run.record_rejects("serving")
+    run.release()
     return state.serving.read()
 
 

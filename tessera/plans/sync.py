@@ -318,22 +318,29 @@ class SyncRun:
                         F.coalesce(served["inserted"], F.lit(0)).cast("bigint")
                         .alias("inserted")))
 
-    def rejects(self) -> DataFrame:
-        """Rows dropped at staging or refused by a sink, with the reason."""
-        staged = (self.staged().where(F.col("reason").isNotNull())
-                  .select(F.lit("stage").alias("stage"), "user_id", "item_id", "point_id",
-                          "listing_id", "reason"))
-        uv = self.user_vectors_merge().rejected.select(
+    def rejects(self, last: str = "serving") -> DataFrame:
+        """Rows dropped at staging or refused by a sink up to ``last``, with the reason."""
+        found = (self.staged().where(F.col("reason").isNotNull())
+                 .select(F.lit("stage").alias("stage"), "user_id", "item_id", "point_id",
+                         "listing_id", "reason"))
+        found = found.unionByName(self.user_vectors_merge().rejected.select(
             F.lit("user_vectors").alias("stage"), F.col("namespace").alias("user_id"),
             F.col("metadata.item_id").alias("item_id"), F.col("id").alias("point_id"),
-            F.col("metadata.listing_id").alias("listing_id"), "reason")
-        ledger = self.ledger_merge().rejected.select(
+            F.col("metadata.listing_id").alias("listing_id"), "reason"))
+        if last == "user_vectors":
+            return found
+        found = found.unionByName(self.ledger_merge().rejected.select(
             F.lit("ledger").alias("stage"), "user_id", "item_id", F.col("id").alias("point_id"),
-            F.lit(None).cast("string").alias("listing_id"), "reason")
-        serving = self.serving_merge().rejected.select(
+            F.lit(None).cast("string").alias("listing_id"), "reason"))
+        if last == "ledger":
+            return found
+        return found.unionByName(self.serving_merge().rejected.select(
             F.lit("serving").alias("stage"), "user_id", "item_id", "point_id",
-            F.lit(None).cast("string").alias("listing_id"), "reason")
-        return staged.unionByName(uv).unionByName(ledger).unionByName(serving)
+            F.lit(None).cast("string").alias("listing_id"), "reason"))
+
+    def record_rejects(self, last: str) -> None:
+        """Write the rejects of a run that ends after the sink ``last``."""
+        self.state.rejects.append(_with_run(self.rejects(last), self.run_id), self.run_id, last)
 
     def metrics(self) -> DataFrame:
         """One row: users attempted and succeeded, rows inserted, success rate."""

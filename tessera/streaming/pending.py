@@ -14,6 +14,7 @@ restarted query resume where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,28 +150,42 @@ def keep_pending_queries(spark: SparkSession, search_location: str, ledger: Data
     return query, table
 
 
+WAITING = T.StructType([T.StructField(c, T.StringType())
+                        for c in ("user_id", "item_id", "point_id", "interaction_type")])
+
+
 def sync_stream(spark: SparkSession, inputs: SyncInputs, state: SyncState,
                 once: bool = True, max_files_per_trigger: int | None = None,
                 run_ts: dt.datetime | None = None):
     """Run the user-vector sync on each micro-batch of the streaming logs.
 
-    Each batch's new rows become the pending candidates of one sync run
-    against the current state, so pairs already in the ledger are skipped
-    and a batch replayed after a failure finishes its own run (the run id is
-    the batch id) instead of starting another.
+    The best interaction of every pair that the ledger lacks waits in the
+    state table ``waiting``.  Each batch adds its rows there and then runs
+    the sync until a run records nothing more, so rows held back by the
+    per-listing dedup, refused by a sink or still without a vector are tried
+    again.  Runs are named after the batch, so a batch replayed after a
+    failure finishes its own runs instead of starting others.
     """
     candidates = _tagged_logs(
         read_stream(spark, inputs.click_out, schemas.INTERACTION_LOG, max_files_per_trigger),
         read_stream(spark, inputs.saved, schemas.INTERACTION_LOG, max_files_per_trigger))
     catalog = read_table(spark, inputs.item_metadata, schemas.ITEM_METADATA)
 
+    waiting = state.table("waiting", WAITING)
+
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        pending = ix.pending_items(
-            batch.where(F.col("interaction_type") == ix.CLICK).drop("interaction_type"),
-            batch.where(F.col("interaction_type") == ix.SAVE).drop("interaction_type"),
-            catalog, state.ledger.read())
-        sync_user_vectors_run(spark, inputs, state, run_ts=run_ts, run_id=f"batch-{batch_id}",
-                              pending=pending)
+        if not waiting.completed(f"batch-{batch_id}", "collect"):
+            rows = waiting.read().unionByName(batch)
+            waiting.replace(ix.unprocessed_pairs(rows, state.ledger.read()),
+                            f"batch-{batch_id}", "collect")
+        for attempt in count(1):
+            run_id = f"batch-{batch_id}-{attempt}"
+            pending = ix.with_smallest_category(
+                ix.unprocessed_pairs(waiting.read(), state.ledger.read()), catalog)
+            sync_user_vectors_run(spark, inputs, state, run_ts=run_ts, run_id=run_id,
+                                  pending=pending)
+            if state.ledger.written(run_id, "publish").isEmpty():
+                break
 
     writer = (candidates.writeStream.option("checkpointLocation", f"{state.root}/_checkpoint")
               .foreachBatch(run_batch))

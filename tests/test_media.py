@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import sys
+import uuid
 
 import pytest
 from pyspark import cloudpickle
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from tessera import schemas
 from tessera.operators import embed as ex
 from tessera.operators import media as mx
+from tessera.plans import media
+from tessera.plans.sync import SyncState
 
 
 # The fetcher and model below live in this test file, which Python workers
@@ -97,3 +101,34 @@ def test_http_fetcher_refuses_other_schemes():
     from tessera.operators.media import HttpFetcher
     with pytest.raises(ValueError):
         HttpFetcher()("file:///etc/hostname")
+
+
+class CountingModel(LengthModel):
+    """Made-up model that notes each input in a file of its folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def encode(self, inputs):
+        for _ in inputs:
+            open(f"{self.folder}/{uuid.uuid4().hex}", "w").close()
+        return super().encode(inputs)
+
+
+def test_images_are_embedded_once_per_link_and_rejects_are_written(spark, scratch):
+    rows = [(f"u{i}", "i1", "a.png", "t", "c") for i in range(9)]
+    rows += [("u1", "i2", "b.jpg", "t", "c"), ("u1", "i2", "c.gif", "t", "c"), ("u2", "", "a.png", "t", "c"),
+             (None, "i3", "a.png", "t", "c"), ("u3", "i4", "h.png", "t", "c")]
+    spark.createDataFrame(rows, schemas.IMAGE_ROWS).write.parquet(f"{scratch}/image_rows.parquet")
+    os.mkdir(f"{scratch}/calls")
+    state = SyncState(spark, f"{scratch}/state")
+    calls = f"{scratch}/calls"
+    published = media.publish_image_vectors(spark, scratch, fake_fetch, lambda: CountingModel(calls),
+                                            state=state, run_id="r1").collect()
+    assert len(os.listdir(calls)) == 3
+    assert {(r.namespace, r.item_id) for r in published} == {(f"u{i}", "i1") for i in range(9)} | {("u1", "i2")}
+    assert len(published) == 10
+    assert all(list(r["values"])[0] == len(BODIES[r.image_location][1]) for r in published)
+    rejects = spark.read.parquet(f"{scratch}/state/rejects/r1-images").collect()
+    assert {(r.user_id, r.reason) for r in rejects} == {("u2", "empty_item_id"), (None, "null_user")}
+    assert media.unseen_image_rows(spark, scratch, state.serving.read()).count() == 3

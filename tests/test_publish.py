@@ -132,6 +132,18 @@ def test_resume_remembers_users_that_a_sink_refused(spark, small_folder):
     assert state.ledger.written("r1", "publish").where(F.col("user_id") == user).isEmpty()
 
 
+@pytest.mark.parametrize("sink,job", [("user_vectors", publish.upsert_user_vectors),
+                                      ("serving", publish.upsert_serving)])
+def test_upserts_write_their_rejects(spark, small_folder, sink, job):
+    user = publish.sync_user_vectors(spark, small_folder).first()["namespace"]
+    failed = spark.createDataFrame([(user,)], "user_id string")
+    state = publish.fresh_state(spark, small_folder, "upsert-rejects")
+    job(spark, small_folder, state, SinkFaults(**{sink: failed}))
+    rejects = state.rejects.read()
+    assert {r["user_id"] for r in rejects.where(F.col("stage") == sink).collect()} == {user}
+    assert rejects.where("reason is null").isEmpty()
+
+
 def test_idle_run_writes_no_state_table_but_its_metrics(spark, small_folder):
     state = publish.fresh_state(spark, small_folder, "idle")
     nothing = publish.items.pending_items(spark, small_folder).limit(0)
