@@ -15,8 +15,6 @@ from tessera.functions.times import iso_text, iso_text_of
 
 ATTACHED_COLUMNS = ["user_id", "item_id", "point_id", "interaction_type", "category_type",
                     "values", "listing_id", "created_at", "updated_at"]
-RECORD_COLUMNS = ["namespace", "id", "item_id", "listing_id", "values", "created_at",
-                  "updated_at"]
 
 
 def seen_pairs(serving: DataFrame) -> DataFrame:
@@ -109,11 +107,6 @@ def rank_within_listing(group_by: Column | None = None) -> Column:
         .orderBy(F.col("point_id").asc_nulls_last(), F.col("item_id").asc_nulls_last()))
 
 
-def rank_in_listing(rows: DataFrame) -> DataFrame:
-    """Number each (user_id, listing_id) group from 1 in keep order."""
-    return rows.withColumn("listing_rank", F.row_number().over(_listing_order()))
-
-
 def dedup_listings(attached: DataFrame) -> DataFrame:
     """Rows with a listing id, one per (user_id, listing_id); null user groups."""
     return keep_first_per_listing(attached.where(has_listing()))

@@ -25,9 +25,6 @@ from tessera.plans.sync import (SinkFaults, SyncInputs, SyncRun, SyncState,
 from tessera.session import new_work_folder
 from tessera.sinks import merge
 
-RECORD_COLUMNS = ["namespace", "id", "item_id", "listing_id", "values", "created_at",
-                  "updated_at"]
-
 
 def fresh_state(spark: SparkSession, folder: str | None, purpose: str) -> SyncState:
     """A new state root seeded from ``folder``'s state tables (None: empty)."""

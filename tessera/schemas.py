@@ -71,6 +71,3 @@ TABLES: dict[str, T.StructType] = {
 
 # Tables that earlier runs wrote: a missing one means "no state yet".
 STATE_TABLES = frozenset({"ledger", "serving", "user_vectors"})
-
-REJECTS = _struct(("user_id", S), ("item_id", S), ("point_id", S), ("listing_id", S),
-                  ("reason", S))

@@ -33,11 +33,11 @@ def read_stream(spark: SparkSession, location: str, schema: T.StructType,
     """A file stream of Parquet files at ``location`` with a declared schema.
 
     ``location`` is a landing folder or a glob pattern.  A path ending in
-    ``.parquet`` (one file, or a table folder) is read through the pattern
-    ``<path>*``, because a file stream source needs a folder or a pattern.
+    ``.parquet`` (one file, or a table folder) is read through a pattern that
+    only it matches, because a file stream source needs a folder or a pattern.
     """
     if location.rstrip("/").endswith(".parquet"):
-        location = location.rstrip("/") + "*"
+        location = location.rstrip("/")[:-1] + "[t]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
