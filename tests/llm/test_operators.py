@@ -61,6 +61,26 @@ def test_passages(spark, odd, nothing):
     assert line_duplicates.remove_repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("lines, words", [(2, 26), (3, 20), (4, 15), (6, 10), (6, 20), (10, 10), (20, 10), (60, 1)])
+def test_passages_of_short_lines_between_differing_neighbours(spark, lines, words):
+    rows, expected = [], {}
+    for k in range(8):
+        passage = [prose(1000 * lines + 100 * k + i, words) for i in range(lines)]
+        for doc_id in (2 * k, 2 * k + 1):
+            before, after = prose(90_000 + doc_id, 12), prose(95_000 + doc_id, 12)
+            rows.append((doc_id, "\n".join([before, *passage, after]), ""))
+            expected[doc_id] = f"{before}\n{after}" if doc_id % 2 else rows[-1][1]
+    found = line_duplicates.remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+
+
+def test_one_copy_of_a_passage_stays_within_a_document(spark):
+    passage = "\n".join(prose(i, 15) for i in range(70, 75))
+    rows = [(1, f"start\n{passage}\nbetween\n{passage}\nend", ""), (2, "\n".join(["again"] * 200), "")]
+    found = line_duplicates.remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.text for r in found} == {1: f"start\n{passage}\nbetween\nend", 2: "\n".join(["again"] * 50)}
+
+
 def test_contamination(spark, odd, nothing):
     items = spark.createDataFrame([(1, "What is w1 plus w2 then? It is surely w3 and é4."), (2, "Two words"), (3, None), (4, "?!")],
                                   "item_id long, text string")
