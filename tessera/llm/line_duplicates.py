@@ -14,7 +14,8 @@ PASSAGE_WORDS, MEAN_LINES, FEWEST_WORDS = 50, 4, 25
 
 
 def _words(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, " ", "")) + 1
+    """Runs of anything but white space, of which no-break spaces are part."""
+    return F.regexp_count(text, F.lit(r"(?U)\S+"))
 
 
 def _with(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -74,6 +74,16 @@ def test_passages_of_short_lines_between_differing_neighbours(spark, lines, word
     assert {r.doc_id: r.text for r in found} == expected
 
 
+def test_words_of_a_passage_may_have_any_white_space_between_them(spark):
+    rows = []
+    for k, space in enumerate("\t\u00a0\u3000"):
+        passage = prose(60 + k, 60).replace(" ", space)
+        rows += [(2 * k, passage, ""), (2 * k + 1, f"own line\n{passage}", "")]
+    rows += [(i, f"{i}\n" + "few" + " " * 60 + "words", "") for i in (10, 11)]
+    found = {r.doc_id: r.text for r in line_duplicates.remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: "own line" if i in (1, 3, 5) else text for i, text, _ in rows}
+
+
 def test_one_copy_of_a_passage_stays_within_a_document(spark):
     passage = "\n".join(prose(i, 15) for i in range(70, 75))
     rows = [(1, f"start\n{passage}\nbetween\n{passage}\nend", ""), (2, "\n".join(["again"] * 200), "")]
