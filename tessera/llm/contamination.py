@@ -18,9 +18,9 @@ from tessera.session import ship_code_of
 # Items of one index, which every task holds; more items take further passes.
 INDEX_ITEMS, BLOCK_ITEMS = 4096, 16
 SHINGLE_WORDS, LEAST_OVERLAP = 5, 0.8
-# Share of the score that an item gives itself from which a passage is
-# compared word by word.  One that holds 0.8 of an item's shingles is above.
-LEAST_SCORE = 0.5
+# Scores are in units of the least one that a passage with LEAST_OVERLAP of an
+# item's shingles can have; the rest is for rounding.
+LEAST_SCORE = 1 - 1e-4
 K1, B = 1.2, 0.75
 
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -38,8 +38,33 @@ def _shingles(words: np.ndarray) -> np.ndarray:
     return next(shingle_sets(words, np.array([0, len(words)]), SHINGLE_WORDS))
 
 
+def _greatest_loss(words: np.ndarray, weights: np.ndarray) -> float:
+    """Most weight of words that a passage with LEAST_OVERLAP of their shingles can lack.
+
+    A word is lacking only if all shingles around it are.  ``most`` has the
+    greatest loss by the number of lacking shingles in a row up to here
+    (five or more count as five) and of all so far.
+    """
+    places = len(words) - SHINGLE_WORDS + 1
+    if places < 2:
+        return 0.0
+    around = np.lib.stride_tricks.sliding_window_view(words, SHINGLE_WORDS)
+    copies = np.sort(np.unique(around, axis=0, return_counts=True)[1])[::-1]
+    lacking = int(copies[:int(len(copies) * (1 - LEAST_OVERLAP) + 1e-9)].sum())
+    most = np.full((SHINGLE_WORDS + 1, lacking + 1), -np.inf)
+    most[-1, 0] = 0  # nothing before the first word holds it
+    for weight in weights[:places]:
+        after = np.full_like(most, -np.inf)
+        after[0] = most.max(axis=0)
+        after[1:, 1:] = most[:-1, :-1]
+        after[-1, 1:] = np.maximum(after[-1, 1:], most[-1, :-1]) + weight
+        most = after
+    ends = np.concatenate([[0], np.cumsum(weights[:places - 1:-1])])
+    return float((most.max(axis=1) + np.append(ends, ends[-1])).max())
+
+
 class ItemIndex:
-    """BM25 weights of the words of test items, as shares of what each item scores itself.
+    """BM25 weights of the words of test items, in units of the score from which each is compared.
 
     The last sentence of an item is taken for its answer and the rest for
     its question; both are extended to five words.
@@ -48,28 +73,38 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]) -> None:
         words = [_hashed(text) for _, text in items]
         self.ids = [item for item, _ in items]
-        self.parts = []
+        self.parts, cuts = [], []
         for (_, text), own in zip(items, words):
             answer = min(max(len(_hashed(_SENTENCE_END.split(text.strip())[-1])), SHINGLE_WORDS), len(own))
             question = own[:max(len(own) - answer, SHINGLE_WORDS)] if answer < len(own) else own
+            cuts.append((len(question), len(own) - answer))
             self.parts.append((_shingles(question), _shingles(own[len(own) - answer:]), len(own)))
         sizes = np.array([len(x) for x in words])
         self.longest = int(sizes.max())
         item = np.repeat(np.arange(len(items)), sizes)
         self.terms, term = np.unique(np.concatenate(words), return_inverse=True)
-        pairs, count = np.unique(term * len(items) + item, return_counts=True)
+        pairs, pair, count = np.unique(term * len(items) + item, return_inverse=True, return_counts=True)
         term, self.item = np.divmod(pairs, len(items))
         spread = np.bincount(term)
         rarity = np.log(1 + (len(items) - spread + 0.5) / (spread + 0.5))
         weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[self.item] / sizes.mean()))
-        self.weight = weight / np.bincount(self.item, weight, len(items))[self.item]
+        weight /= np.bincount(self.item, weight, len(items))[self.item]
+        # A passage that matches has one word of the item at least.
+        least = np.full(len(items), np.inf)
+        np.minimum.at(least, self.item, weight)
+        shares = np.split((weight / count)[pair], np.cumsum(sizes)[:-1])
+        for i, (own, share, (question, answer)) in enumerate(zip(words, shares, cuts)):
+            loss = _greatest_loss(own[:question], share[:question])
+            if answer:
+                loss += _greatest_loss(own[answer:], share[answer:])
+            least[i] = max(least[i], 1 - loss)
+        self.weight = weight / least[self.item]
         self.start = np.searchsorted(term, np.arange(len(self.terms) + 1))
         # Greatest weight of each word within each block of items, and at all.
         self.most = np.zeros((len(self.terms) + 1, -(-len(items) // BLOCK_ITEMS)), np.float32)
         np.maximum.at(self.most, (term, self.item // BLOCK_ITEMS), self.weight)
         self.bound = self.most.max(axis=1)
-        # The most common words together give no item more than ``common`` of
-        # its score, so a passage needs the rest from the bounds of the others.
+        # The most common words together give no item more than ``common``, so a passage needs the rest from the bounds of the others.
         given = np.zeros(len(items))
         self.common = 0.0
         for t in np.argsort(-spread, kind="stable"):

@@ -101,6 +101,27 @@ def test_contamination(spark, odd, nothing):
     assert contamination.find_contamination(nothing, items).count() == 0
 
 
+def test_contamination_by_items_that_share_a_template(spark):
+    template = prose(12, 40).split()
+    item = lambda own: " ".join(template[:20] + own + template[20:35]) + ". " + " ".join(template[35:])
+    items = [(i, item([f"a{i}", f"b{i}", f"c{i}"])) for i in range(300)]
+    rows = [(i, item([f"a{i}", "other", "words"]), "") for i in (7, 8)] + [(9, item(["three", "other", "words"]), "")]
+    found = contamination.find_contamination(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(7, 7), (8, 8)}
+
+
+def test_least_score_of_a_match_is_exact():
+    rng = np.random.default_rng(13)
+    for size in (5, 9, 10, 14, 16):
+        words, weights = rng.integers(0, 1 << 60, size, dtype=np.uint64), rng.random(size)
+        places, greatest = size - 4, 0.0
+        for lacking in range(1 << places):
+            if lacking.bit_count() <= places // 5:
+                held = {i + k for i in range(places) if not lacking >> i & 1 for k in range(5)}
+                greatest = max(greatest, sum(weights[i] for i in range(size) if i not in held))
+        assert abs(contamination._greatest_loss(words, weights) - greatest) < 1e-9
+
+
 def test_token_counts_and_packing_equal_the_library(spark, odd, nothing):
     from tokenizers import Tokenizer
     texts = ["Hello  world's <|endoftext|> x", "Σίσυφος ΑΣ 漢字かな ½ ²", "I'll\n\n go  now\x1c", "état 12345", "\U0001f600 ok"]
