@@ -97,18 +97,27 @@ def confident_contexts(mentions: DataFrame) -> DataFrame:
 
     ``mentions``: context, value, known (1 if a fixed pattern found it).
     Contexts are scored by their values and values by their best context, in
-    turns, over the distinct pairs of both.
+    turns, over the distinct pairs of both.  The values in contexts found so
+    are known from then on, and the search repeats until they are no more.
     """
     pairs = write_table(mentions.where("context != ''").groupBy("context", "value")
-                        .agg(F.max("known").cast("double").alias("known")).withColumn("score", F.col("known")), "pairs")
-    for _ in range(ROUNDS - 1):
-        scores = pairs.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("context_score"))
-        values = pairs.join(scores, "context").groupBy("value").agg(F.max("context_score").alias("value_score"))
-        pairs = write_table(pairs.join(values, "value")
-                            .select("context", "value", "known", F.greatest("known", "value_score").alias("score")), "pairs")
-    return (pairs.groupBy("context")
-            .agg(F.sum("known").alias("n_known"), (F.sum("score") / F.count("*")).alias("confidence"))
-            .where((F.col("n_known") >= LEAST_KNOWN) & (F.col("confidence") >= LEAST_CONFIDENCE)).select("context"))
+                        .agg(F.max("known").cast("double").alias("known")), "pairs")
+    while True:
+        scored = pairs.withColumn("score", F.col("known"))
+        for _ in range(ROUNDS - 1):
+            scores = scored.groupBy("context").agg((F.sum("score") / (F.count("*") + 1)).alias("context_score"))
+            values = scored.join(scores, "context").groupBy("value").agg(F.max("context_score").alias("value_score"))
+            scored = write_table(scored.join(values, "value")
+                                 .select("context", "value", "known", F.greatest("known", "value_score").alias("score")), "pairs")
+        contexts = write_table(
+            scored.groupBy("context").agg(F.sum("known").alias("n_known"), (F.sum("score") / F.count("*")).alias("confidence"))
+            .where((F.col("n_known") >= LEAST_KNOWN) & (F.col("confidence") >= LEAST_CONFIDENCE)).select("context"), "contexts")
+        learnt = write_table(pairs.where("known = 0").join(contexts, "context")
+                             .select("value", F.lit(1.0).alias("learnt")).distinct(), "learnt")
+        if learnt.isEmpty():
+            return contexts
+        pairs = write_table(pairs.join(learnt, "value", "left")
+                            .select("context", "value", F.greatest("known", "learnt").alias("known")), "pairs")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -153,6 +153,18 @@ def test_personal_data_in_learnt_contexts(spark, odd, nothing):
     assert personal_data.personal_data(nothing).count() == 0
 
 
+def test_personal_data_in_contexts_of_learnt_values(spark):
+    # Made-up addresses and numbers.
+    texts = [f"please write to user{i}@mail.example" for i in range(9)]
+    texts += [f"please {words} desk-1000{i}" for words in ("write to", "now ask for") for i in range(3)]
+    texts += ["now ask for desk-20001", "the year was about-12345"]
+    rows = [(i, text, "") for i, text in enumerate(texts)]
+    found = {r.doc_id: [(x.kind, x.start) for x in r.spans]
+             for r in personal_data.personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[9] == [("other", 16)] and found[12] == [("other", 19)]
+    assert found[15] == [("other", 12)] and found[16] == []
+
+
 def test_known_spans_of_long_runs_take_little_time():
     assert personal_data.known_spans("1" * 200_000 + "a" * 200_000) == []
 
