@@ -81,7 +81,7 @@ def common_prefix(a: Edits, b: Edits) -> int:
                 a, b = a.up[k], b.up[k]
         a, b = a.up[0], b.up[0]
     found = a.depth
-    while a is not b:
+    while a is not b and a.depth:
         if a.edit != b.edit:
             found = a.depth - 1
         a, b = a.up[0], b.up[0]
