@@ -35,25 +35,40 @@ def drop_seen(rows: DataFrame, serving: DataFrame) -> DataFrame:
     return rows.join(seen, cond, "left_anti")
 
 
-def attach_vectors(unseen: DataFrame, item_vectors: DataFrame,
-                   extra_metadata: bool = False) -> DataFrame:
-    """Join each row to the vector at (namespace = category_type, id = point_id).
+def attach_listings(unseen: DataFrame, item_vectors: DataFrame,
+                    extra_metadata: bool = False) -> DataFrame:
+    """Join each row to the metadata of the vector at (namespace = category_type, id = point_id).
 
     Rows without a vector there drop, even if the point has one in another
     namespace.  Matching is by key, so each row keeps its own user and item.
-    The vector table is the large side; the runtime Bloom filter built from
-    the pending keys prunes it before the shuffle.  ``extra_metadata`` also
-    carries the vector's title, brand and price.
+    The embeddings stay behind; ``attach_values`` adds them to the rows that
+    are left in the end.  ``extra_metadata`` also carries the vector's
+    title, brand and price.
     """
     extra = ["title", "brand", "price"] if extra_metadata else []
     vectors = item_vectors.select(
-        F.col("namespace").alias("_ns"), F.col("id").alias("_vid"), "values",
-        F.col("metadata.listing_id").alias("listing_id"),
-        F.col("metadata.created_at").alias("created_at"),
-        F.col("metadata.updated_at").alias("updated_at"),
-        *[F.col(f"metadata.{name}").alias(name) for name in extra])
+        F.col("namespace").alias("_ns"), F.col("id").alias("_vid"),
+        *[F.col(f"metadata.{name}").alias(name) for name in ("listing_id", "created_at", "updated_at", *extra)])
     cond = (unseen["category_type"] == vectors["_ns"]) & (unseen["point_id"] == vectors["_vid"])
-    return unseen.join(vectors, cond, "inner").select(*ATTACHED_COLUMNS, *extra)
+    return unseen.join(vectors, cond, "inner").drop("_ns", "_vid")
+
+
+def attach_values(rows: DataFrame, item_vectors: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add ``values`` of the vector at (category_type, point_id); null where a row isn't ``wanted``.
+
+    The rows' keys are hashed and the embeddings stream past them, so the
+    wide side is never sorted.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    keyed = rows.withColumn("_ns", F.when(wanted, F.col("category_type"))).hint("shuffle_hash")
+    vectors = item_vectors.select(F.col("namespace").alias("_namespace"), F.col("id").alias("_vid"), "values")
+    cond = (keyed["_ns"] == vectors["_namespace"]) & (keyed["point_id"] == vectors["_vid"])
+    return keyed.join(vectors, cond, "left").select(*rows.columns, "values")
+
+
+def attach_vectors(unseen: DataFrame, item_vectors: DataFrame) -> DataFrame:
+    """Each row with its vector and metadata; see ``attach_listings`` and ``attach_values``."""
+    return attach_values(attach_listings(unseen, item_vectors), item_vectors).select(*ATTACHED_COLUMNS)
 
 
 def has_listing(listing: Column | str = "listing_id") -> Column:

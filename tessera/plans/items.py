@@ -1,8 +1,9 @@
 """Read-only item-pipeline jobs over a folder of tables.
 
 Each job takes the session and the folder holding ``<table>.parquet`` files,
-reads what it needs with declared schemas and returns a lazy DataFrame; it
-writes nothing.  The composed DuckDB statements below state the same results
+reads what it needs with declared schemas and returns a lazy DataFrame.  Only
+``pending_items_page`` writes: it keeps its rows in ranges under the work
+folder.  The composed DuckDB statements below state the same results
 and are what the tests compare the jobs with.
 """
 
@@ -52,8 +53,12 @@ class ItemInputs:
     def unseen(self) -> DataFrame:
         return vx.drop_seen(self.pending(), self.serving)
 
-    def attached(self) -> DataFrame:
-        return vx.attach_vectors(self.unseen(), self.item_vectors)
+    def listed(self) -> DataFrame:
+        """Unseen items that have a vector, with its metadata but without the embedding."""
+        return vx.attach_listings(self.unseen(), self.item_vectors)
+
+    def deduped(self) -> DataFrame:
+        return vx.dedup_listings(self.listed())
 
 
 def interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,17 +132,19 @@ def unseen_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Unseen pending items with the vector of their point in their category."""
-    return ItemInputs.read(spark, folder).attached()
+    inputs = ItemInputs.read(spark, folder)
+    return vx.attach_vectors(inputs.unseen(), inputs.item_vectors)
 
 
 def dedup_listings(spark: SparkSession, folder: str) -> DataFrame:
     """One attached vector per (user, listing id)."""
-    return vx.dedup_listings(attach_vectors(spark, folder))
+    inputs = ItemInputs.read(spark, folder)
+    return vx.attach_values(inputs.deduped(), inputs.item_vectors).select(*vx.ATTACHED_COLUMNS)
 
 
 def dedup_leftovers(spark: SparkSession, folder: str) -> DataFrame:
     """Attached rows the per-listing dedup holds back for a later run."""
-    return vx.dedup_leftovers(attach_vectors(spark, folder))
+    return vx.dedup_leftovers(ItemInputs.read(spark, folder).listed())
 
 
 def vector_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,20 +152,26 @@ def vector_records(spark: SparkSession, folder: str) -> DataFrame:
     return vx.vector_records(dedup_listings(spark, folder))
 
 
+def _publishable(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the vector records: namespace, id and item_id."""
+    winners = ItemInputs.read(spark, folder).deduped().where(vx.reject_reason().isNull())
+    return winners.select(F.col("user_id").alias("namespace"), F.col("point_id").alias("id"), "item_id")
+
+
 def ledger_rows(spark: SparkSession, folder: str,
                 run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The ledger rows a run at ``run_ts`` appends for its records."""
-    return vx.ledger_rows(vector_records(spark, folder), run_ts)
+    return vx.ledger_rows(_publishable(spark, folder), run_ts)
 
 
 def serving_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The serving rows a run publishes for its records."""
-    return vx.serving_rows(vector_records(spark, folder))
+    return vx.serving_rows(_publishable(spark, folder))
 
 
 def sync_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Attached rows a sync cannot publish, each with the reason."""
-    attached = attach_vectors(spark, folder)
+    attached = ItemInputs.read(spark, folder).listed()
     return (attached.withColumn("reason", vx.reject_reason())
             .where(F.col("reason").isNotNull())
             .select("user_id", "item_id", "point_id", "listing_id", "reason"))

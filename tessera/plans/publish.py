@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import interactions as ix
 from tessera.operators import paging
@@ -147,45 +150,74 @@ def sync_until_fixpoint(spark: SparkSession, folder: str) -> DataFrame:
     return result.select(*columns)
 
 
+PAGE_SIZE = T.StructType([T.StructField("page_size", T.LongType())])
+PENDING = T.StructType([T.StructField(name, T.StringType()) for name in ix.PENDING_COLUMNS])
+
+
+def sync_pages(spark: SparkSession, inputs: SyncInputs, state: SyncState, n: int | None = None,
+               stop: tuple[int, str] | None = None) -> list[SyncRun]:
+    """Sync pending items page by page, ``n`` rows each in (user, item) order; one run per page.
+
+    The pending rows are stored once with the page size, so a call on the
+    ``state`` of one that stopped finishes the pages as they were cut then,
+    and writes no finished page again.  Without ``n`` there are four pages.
+    ``stop`` (page, sink) ends the call there.
+    """
+    if n is not None and n <= 0:
+        raise ValueError("page size must be positive")
+    keys, path = ["user_id", "item_id"], f"{state.root}/pages"
+    sizes = state.table("page_size", PAGE_SIZE)
+    if sizes.completed("pages", "cut"):
+        pending = paging.open_ranges(spark, path, PENDING, keys)
+        n = sizes.written("pages", "cut").first()[0]
+    else:
+        rows = ix.pending_items(inputs.read(spark, "click_out"), inputs.read(spark, "saved"),
+                                inputs.read(spark, "item_metadata"), state.ledger.read())
+        pending = paging.store_ranges(rows, keys, path)
+        n = n or max(ceil(pending.total / 4), 1)
+        sizes.append(spark.range(1).select(F.lit(n).alias("page_size")), "pages", "cut")
+    runs = []
+    for number in range(ceil(pending.total / n)):
+        stop_after = stop[1] if stop and stop[0] == number else None
+        runs.append(sync_user_vectors_run(spark, inputs, state, run_ts=DEFAULT_RUN_TS, run_id=f"page-{number}",
+                                          pending=pending.page(n, number), stop_after=stop_after))
+        if stop_after:
+            break
+    return runs
+
+
+def _with_page(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
+    numbered = [part.withColumn("page", F.lit(i).cast("bigint")) for i, part in enumerate(parts)]
+    return reduce(DataFrame.unionByName, numbered, empty.withColumn("page", F.lit(0).cast("bigint")).limit(0))
+
+
 def paged_sync(spark: SparkSession, folder: str, n: int = 1000,
                state: SyncState | None = None) -> DataFrame:
-    """Sync pending items in pages of ``n`` rows in (user, item) order.
+    """Sync pending items in pages of ``n`` rows and return all rows written, with their page.
 
-    The pending set is numbered once; page ``p`` holds rows ``p*n+1`` to
-    ``p*n+n`` and is published (with its own per-listing dedup) before the
-    next page.  Each page is its own run; called again with the ``state`` of
-    a stopped call, it continues with the first page that was not fully
-    written.
+    Each page has its own per-listing dedup and is published before the
+    next; see ``sync_pages``.
     """
-    if n <= 0:
-        raise ValueError("page size must be positive")
     state = state or fresh_state(spark, folder, "paged")
-    inputs = SyncInputs.in_folder(folder)
-    pending = ix.pending_items(inputs.read(spark, "click_out"), inputs.read(spark, "saved"),
-                               inputs.read(spark, "item_metadata"), state.ledger.read())
-    numbered = paging.number_rows(pending, ["user_id", "item_id"], "_seq")
-    pages_table = state.table("pages", numbered.withColumn(
-        "page", ((F.col("_seq") - 1) / n).cast("bigint")).schema)
-    batch = "pages"
-    if not pages_table.completed(batch, "number"):
-        pages_table.append(numbered.withColumn("page", ((F.col("_seq") - 1) / n)
-                                               .cast("bigint")), batch, "number")
-    staged = pages_table.written(batch, "number")
-    last = staged.agg(F.max("page")).first()[0]
-    outputs = []
-    for page_number in range(0, (last + 1) if last is not None else 0):
-        rows = staged.where(F.col("page") == page_number).drop("_seq", "page")
-        run = sync_user_vectors_run(spark, inputs, state, run_ts=DEFAULT_RUN_TS,
-                                    run_id=f"page-{page_number}", pending=rows)
-        outputs.append(run.published().withColumn("page", F.lit(page_number).cast("bigint")))
-    if not outputs:
-        return spark.createDataFrame([], "namespace string, id string, item_id string, "
-                                         "listing_id string, values array<float>, "
-                                         "created_at string, updated_at string, page bigint")
-    result = outputs[0]
-    for more in outputs[1:]:
-        result = result.unionByName(more)
-    return result
+    runs = sync_pages(spark, SyncInputs.in_folder(folder), state, n)
+    return _with_page([run.published() for run in runs], SyncRun(state, "none").published())
+
+
+def resume_paged_sync(spark: SparkSession, folder: str, n: int | None = None,
+                      stop: tuple[int, str] = (1, "user_vectors")) -> DataFrame:
+    """Stop a paged sync inside a page, restart it from its stored state, and return its ledger rows.
+
+    ``resumed`` marks the rows that the restart wrote.
+    """
+    inputs, state = SyncInputs.in_folder(folder), fresh_state(spark, folder, "resume-pages")
+    stopped = sync_pages(spark, inputs, state, n, stop)
+    done = [state.ledger.completed(run.run_id, "publish") for run in stopped]
+    state = SyncState(spark, state.root, state.seeds)
+    runs = sync_pages(spark, inputs, state)
+    written = [state.ledger.written(run.run_id, "publish").select(
+        "id", "user_id", "item_id", F.lit(not (i < len(done) and done[i])).alias("resumed")) for i, run in enumerate(runs)]
+    empty = state.ledger.read().select("id", "user_id", "item_id", F.lit(False).alias("resumed"))
+    return _with_page(written, empty).select("id", "user_id", "item_id", "page", "resumed")
 
 
 def upsert_user_vectors(spark: SparkSession, folder: str,
@@ -234,13 +266,13 @@ def replay_serving_rejects(serving_table, rejects: DataFrame, run_id: str) -> Da
     ``serving_table`` is the ``StateTable`` of serving; ``rejects`` has
     user_id, item_id, point_id and reason.  Invalid rejects stay rejected;
     among valid ones repeating a key the smallest point id is written.  The
-    new serving version is a snapshot, so replaying the same rejects again
+    new serving version switches at once, and replaying the same rejects again
     leaves serving unchanged.  Returns one row per distinct reject with
     status 'written' or 'rejected'.
     """
     distinct = rejects.select("user_id", "item_id", "point_id").distinct()
-    result = merge.upsert_serving(serving_table.read(), distinct)
-    serving_table.replace(result.merged, run_id, "replay")
+    result = merge.check_serving(distinct)
+    serving_table.upsert(result.accepted, merge.SERVING_KEYS, run_id, "replay")
     written = result.accepted.select(F.col("user_id").alias("_u"), F.col("item_id").alias("_i"),
                                      F.col("point_id").alias("_p"), F.lit(True).alias("_w"))
     cond = (distinct["user_id"].eqNullSafe(written["_u"])
@@ -355,10 +387,10 @@ UNION ALL
 SELECT namespace AS user_id, item_id, id AS point_id FROM records
 """
 
-PAGED_SYNC_SQL = f"""
+PAGED_SYNC_TEMPLATE = f"""
 WITH paged AS (
   SELECT *, ((row_number() OVER (ORDER BY user_id NULLS LAST, item_id NULLS LAST) - 1)
-             // 1000)::BIGINT AS page
+             // {{size}})::BIGINT AS page
   FROM ({items.PENDING_ITEMS_SQL})),
 unseen AS (
   SELECT p.* FROM paged p
@@ -382,3 +414,11 @@ SELECT user_id AS namespace, point_id AS id, item_id, listing_id, "values",
        {vx.duck_iso_text('updated_at')} AS updated_at, page
 FROM kept
 """
+
+PAGED_SYNC_SQL = PAGED_SYNC_TEMPLATE.format(size=1000)
+
+# Page 0 was finished before the restart.
+RESUME_PAGED_SYNC_SQL = f"""
+SELECT id, namespace AS user_id, item_id, page, page > 0 AS resumed
+FROM ({PAGED_SYNC_TEMPLATE.format(size=f"(SELECT ceil(count(*) / 4)::BIGINT FROM ({items.PENDING_ITEMS_SQL}))")})
+"""

@@ -3,16 +3,17 @@
 One run:
 
 1. **Stage.**  Pending items -> drop pairs already in serving -> attach
-   each point's vector from its category's namespace -> flag rows that
-   cannot be published (missing listing id, null user, empty item) -> keep
-   the smallest point per (user, listing).  All attached rows are written
-   once, with their reject reason and keep flag, to the run's staging table.
+   the listing of each point's vector in its category's namespace -> flag
+   rows that cannot be published (missing listing id, null user, empty item)
+   -> keep the smallest point per (user, listing) -> fetch the embeddings of
+   the rows kept.  All rows are written once, with their reject reason and
+   keep flag, to the run's staging table.
    Every later step reads that copy, so re-evaluating the plan after the
    ledger append (which would change the pending set) cannot alter the run.
 2. **Publish**, per user and in this order: upsert ``user_vectors``; only
    users whose every row was accepted go on to append the ledger; only
-   users the ledger accepted go on to upsert ``serving``.  Each sink is one
-   Spark write for all users; per-user gating comes from rejected rows and
+   users the ledger accepted go on to upsert ``serving``, or a remote store in
+   its place.  Each sink is one Spark write for all users; per-user gating comes from rejected rows and
    from the write failures a remote sink reports for a user.
 3. **Record** the rejected rows with their reasons and the run metrics;
    per-user outcomes are derived from the staged rows on request.
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,7 @@ from tessera.functions.times import iso_text, iso_text_of, utc_now
 from tessera.operators import interactions as ix
 from tessera.operators import vectors as vx
 from tessera.sinks import merge
+from tessera.sinks.remote import REJECTED, WRITTEN, RowWriter, write_rows
 from tessera.sinks.store import CommitLog, StateTable
 from tessera.sources.tables import read_table, table_path
 
@@ -71,6 +74,10 @@ REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# What a remote serving store answered to each row of a run.
+ANSWERS = T.StructType([T.StructField(name, T.StringType())
+                        for name in ("user_id", "item_id", "point_id", "status", "reason")])
+
 REFUSED = T.StructType([T.StructField("user_id", T.StringType())])
 
 METRICS = T.StructType([
@@ -123,12 +130,12 @@ class SyncState:
                  if folder else {})
         return cls(spark, root.rstrip("/"), seeds)
 
-    def table(self, name: str, schema: T.StructType) -> StateTable:
-        return StateTable(self.spark, self.root, name, schema, self.seeds.get(name), self.log)
+    def table(self, name: str, schema: T.StructType, user_column: str | None = None) -> StateTable:
+        return StateTable(self.spark, self.root, name, schema, self.seeds.get(name), self.log, user_column)
 
     @property
     def user_vectors(self) -> StateTable:
-        return self.table("user_vectors", schemas.USER_VECTORS)
+        return self.table("user_vectors", schemas.USER_VECTORS, "namespace")
 
     @property
     def ledger(self) -> StateTable:
@@ -136,7 +143,12 @@ class SyncState:
 
     @property
     def serving(self) -> StateTable:
-        return self.table("serving", schemas.SERVING)
+        return self.table("serving", schemas.SERVING, "user_id")
+
+    @property
+    def answers(self) -> StateTable:
+        """Per run, what the remote serving store answered to each row."""
+        return self.table("answers", ANSWERS)
 
     @property
     def staged(self) -> StateTable:
@@ -172,19 +184,18 @@ class SinkFaults:
 def stage_rows(pending: DataFrame, serving: DataFrame, item_vectors: DataFrame,
                run_ts: dt.datetime) -> DataFrame:
     """The attached rows of a run with their reject reason and keep flag."""
-    unseen = vx.drop_seen(pending, serving)
-    attached = vx.attach_vectors(unseen, item_vectors, extra_metadata=True)
-    flagged = attached.withColumn("reason", vx.reject_reason())
-    publishable = F.col("reason").isNull()
-    # Rejected rows do not compete in the per-listing dedup.
+    listed = vx.attach_listings(vx.drop_seen(pending, serving), item_vectors, extra_metadata=True)
+    flagged = listed.withColumn("reason", vx.reject_reason())
+    # Rejected rows do not compete in the per-listing dedup, nor gather in one group.
+    rejected = F.when(F.col("reason").isNotNull(), F.xxhash64("item_id", "point_id"))
     ranked = flagged.withColumn(
-        "keep", publishable & (vx.rank_within_listing(group_by=publishable) == 1))
-    return ranked.select(
+        "keep", F.col("reason").isNull() & (vx.rank_within_listing(group_by=rejected) == 1))
+    staged = ranked.select(
         F.lit(iso_text_of(run_ts)).alias("run_ts"),
         "user_id", "item_id", "point_id", "interaction_type", "category_type", "listing_id",
-        "values", iso_text("created_at").alias("created_at"),
-        iso_text("updated_at").alias("updated_at"), "title", "brand", "price", "reason",
-        F.coalesce("keep", F.lit(False)).alias("keep"))
+        iso_text("created_at").alias("created_at"), iso_text("updated_at").alias("updated_at"),
+        "title", "brand", "price", "reason", "keep")
+    return vx.attach_values(staged, item_vectors, F.col("keep")).select(*STAGED.fieldNames())
 
 
 def user_vector_rows(records: DataFrame) -> DataFrame:
@@ -210,12 +221,17 @@ def _per_user_count(rows: DataFrame, user_col: str, name: str) -> DataFrame:
 
 @dataclass
 class SyncRun:
-    """Handle on one run: its staged rows and what each sink accepted."""
+    """Handle on one run: its staged rows and what each sink accepted.
+
+    With ``open_writer`` serving rows go to a remote store instead of the
+    serving table, which then only says which pairs are served already.
+    """
 
     state: SyncState
     run_id: str
     faults: SinkFaults = field(default_factory=SinkFaults)
-    _merges: dict = field(default_factory=dict, init=False, repr=False)
+    open_writer: Callable[[], RowWriter] | None = None
+    _outcomes: dict = field(default_factory=dict, init=False, repr=False)
     _released: bool = field(default=False, init=False, repr=False)
 
     def failed_users(self, sink: str) -> DataFrame | None:
@@ -239,67 +255,99 @@ class SyncRun:
     # Each sink's outcome is a deterministic function of the staged rows and
     # the recorded failures, so a resumed run gates users exactly as the
     # first attempt did.
-    def _remember(self, name: str, build) -> merge.Merge:
-        # A sink's accepted and rejected rows feed the next sink and all the
+    def _remember(self, name: str, build: Callable[[], merge.Outcome]) -> merge.Outcome:
+        # A sink's accepted and rejected keys feed the next sink and all the
         # reports, so each is computed once per handle and kept in memory
-        # (spilling to disk); they are small next to the tables.
+        # (spilling to disk).
         if self._released:
             return build()
-        if name not in self._merges:
-            result = build()
-            self._merges[name] = merge.Merge(result.merged, result.accepted.persist(),
-                                             result.rejected.persist())
-        return self._merges[name]
+        if name not in self._outcomes:
+            found = build()
+            self._outcomes[name] = merge.Outcome(found.accepted.persist(), found.rejected.persist())
+        return self._outcomes[name]
 
     def release(self) -> None:
         """Drop the kept sink outcomes; they are recomputed if asked for again."""
-        for result in self._merges.values():
-            result.accepted.unpersist()
-            result.rejected.unpersist()
-        self._merges.clear()
+        for found in self._outcomes.values():
+            found.accepted.unpersist()
+            found.rejected.unpersist()
+        self._outcomes.clear()
         self._released = True
 
-    def user_vectors_merge(self) -> merge.Merge:
-        return self._remember("user_vectors", lambda: merge.upsert_user_vectors(
-            self.state.user_vectors.read(), user_vector_rows(self.records()),
-            self.failed_users("user_vectors")))
+    def user_vectors_outcome(self) -> merge.Outcome:
+        """Keys (namespace, id, item_id, listing_id) that user_vectors takes or refuses."""
+        keys = self.records().select(F.col("user_id").alias("namespace"), F.col("point_id").alias("id"),
+                                     "item_id", "listing_id")
+        return self._remember("user_vectors", lambda: merge.check_user_vectors(
+            keys, self.failed_users("user_vectors")))
 
     def ledger_input(self) -> DataFrame:
-        stopped = self.user_vectors_merge().rejected.select(F.col("namespace").alias("user_id"))
+        stopped = self.user_vectors_outcome().rejected.select(F.col("namespace").alias("user_id"))
         return _without_users(self.records(), stopped)
 
-    def ledger_merge(self) -> merge.Merge:
+    def ledger_outcome(self) -> merge.Outcome:
         rows = self.ledger_input().select(
             F.col("point_id").alias("id"), F.col("run_ts").alias("created_at"), "user_id",
             "item_id", F.lit(None).cast("string").alias("query_id"))
-        return self._remember("ledger", lambda: merge.append_ledger(
-            self.state.ledger.read(), rows, self.failed_users("ledger")))
+        return self._remember("ledger", lambda: merge.check_ledger(rows, self.failed_users("ledger")))
 
     def serving_input(self) -> DataFrame:
-        return _without_users(self.ledger_input(), self.ledger_merge().rejected)
+        return _without_users(self.ledger_input(), self.ledger_outcome().rejected)
 
-    def serving_merge(self) -> merge.Merge:
+    def serving_outcome(self) -> merge.Outcome:
         rows = self.serving_input().select("user_id", "item_id", "point_id")
-        return self._remember("serving", lambda: merge.upsert_serving(
-            self.state.serving.read(), rows, self.failed_users("serving")))
+        return self._remember("serving", lambda: self._answered(
+            merge.check_serving(rows, self.failed_users("serving"))))
+
+    def _answered(self, checked: merge.Outcome) -> merge.Outcome:
+        """What the remote store, if there is one, took of the valid serving rows."""
+        if not self.state.answers.completed(self.run_id, "publish"):
+            return checked
+        answers = self.state.answers.written(self.run_id, "publish")
+        refused = answers.where(F.col("status") == REJECTED).drop("status")
+        return merge.Outcome(answers.where(F.col("status") == WRITTEN).drop("status", "reason"),
+                             checked.rejected.unionByName(refused))
+
+    def write(self, sink: str) -> None:
+        """Write what the sink accepts, once; a sink without rows keeps its version."""
+        table = getattr(self.state, sink)
+        if table.completed(self.run_id, "publish") or self.state.answers.completed(self.run_id, "publish"):
+            return
+        self.remember_failed_users(sink)
+        if sink == "user_vectors":
+            table.upsert(user_vector_rows(self.published_records()), merge.VECTOR_KEYS, self.run_id, "publish")
+        elif sink == "ledger":
+            accepted = self.ledger_outcome().accepted
+            if not accepted.isEmpty():
+                table.append(accepted, self.run_id, "publish")
+        elif self.open_writer is None:
+            table.upsert(self.serving_outcome().accepted, merge.SERVING_KEYS, self.run_id, "publish")
+        else:
+            rows = self.serving_input().select("user_id", "item_id", "point_id")
+            valid = merge.check_serving(rows, self.failed_users("serving")).accepted
+            self.state.answers.append(write_rows(valid, self.open_writer), self.run_id, "publish")
+
+    def published_records(self) -> DataFrame:
+        """The staged rows that user_vectors takes."""
+        accepted = self.user_vectors_outcome().accepted.select(
+            F.col("namespace").alias("_ns"), F.col("id").alias("_id")).hint("shuffle_hash")
+        records = self.records()
+        cond = (records["user_id"] == accepted["_ns"]) & (records["point_id"] == accepted["_id"])
+        return records.join(accepted, cond, "left_semi")
 
     def published(self) -> DataFrame:
         """The user-vector rows this run wrote, in record layout."""
-        accepted = self.user_vectors_merge().accepted.select(
-            F.col("namespace").alias("_ns"), F.col("id").alias("_id"))
-        records = self.records()
-        cond = (records["user_id"] == accepted["_ns"]) & (records["point_id"] == accepted["_id"])
-        return (records.join(accepted, cond, "left_semi")
-                .select(F.col("user_id").alias("namespace"), F.col("point_id").alias("id"),
-                        "item_id", "listing_id", "values", "created_at", "updated_at"))
+        return self.published_records().select(
+            F.col("user_id").alias("namespace"), F.col("point_id").alias("id"),
+            "item_id", "listing_id", "values", "created_at", "updated_at")
 
     def outcomes(self) -> DataFrame:
         """Per user with records: rows accepted by each sink."""
         users = self.records().select("user_id").distinct()
         counts = [
-            _per_user_count(self.user_vectors_merge().accepted, "namespace", "vectors_written"),
-            _per_user_count(self.ledger_merge().accepted, "user_id", "ledger_written"),
-            _per_user_count(self.serving_merge().accepted, "user_id", "serving_written"),
+            _per_user_count(self.user_vectors_outcome().accepted, "namespace", "vectors_written"),
+            _per_user_count(self.ledger_outcome().accepted, "user_id", "ledger_written"),
+            _per_user_count(self.serving_outcome().accepted, "user_id", "serving_written"),
         ]
         out = users
         for count in counts:
@@ -312,7 +360,7 @@ class SyncRun:
     def attempted_users(self) -> DataFrame:
         """Users with at least one attached row, with their serving rows written."""
         users = self.staged().select("user_id").distinct()
-        served = _per_user_count(self.serving_merge().accepted, "user_id", "inserted")
+        served = _per_user_count(self.serving_outcome().accepted, "user_id", "inserted")
         return (users.join(served, users["user_id"].eqNullSafe(served["user_id"]), "left")
                 .select(users["user_id"],
                         F.coalesce(served["inserted"], F.lit(0)).cast("bigint")
@@ -323,18 +371,17 @@ class SyncRun:
         found = (self.staged().where(F.col("reason").isNotNull())
                  .select(F.lit("stage").alias("stage"), "user_id", "item_id", "point_id",
                          "listing_id", "reason"))
-        found = found.unionByName(self.user_vectors_merge().rejected.select(
+        found = found.unionByName(self.user_vectors_outcome().rejected.select(
             F.lit("user_vectors").alias("stage"), F.col("namespace").alias("user_id"),
-            F.col("metadata.item_id").alias("item_id"), F.col("id").alias("point_id"),
-            F.col("metadata.listing_id").alias("listing_id"), "reason"))
+            "item_id", F.col("id").alias("point_id"), "listing_id", "reason"))
         if last == "user_vectors":
             return found
-        found = found.unionByName(self.ledger_merge().rejected.select(
+        found = found.unionByName(self.ledger_outcome().rejected.select(
             F.lit("ledger").alias("stage"), "user_id", "item_id", F.col("id").alias("point_id"),
             F.lit(None).cast("string").alias("listing_id"), "reason"))
         if last == "ledger":
             return found
-        return found.unionByName(self.serving_merge().rejected.select(
+        return found.unionByName(self.serving_outcome().rejected.select(
             F.lit("serving").alias("stage"), "user_id", "item_id", "point_id",
             F.lit(None).cast("string").alias("listing_id"), "reason"))
 
@@ -362,19 +409,21 @@ def _with_run(rows: DataFrame, run_id: str) -> DataFrame:
 def sync_user_vectors_run(spark: SparkSession, inputs: SyncInputs, state: SyncState, *,
                           run_ts: dt.datetime | None = None, run_id: str | None = None,
                           faults: SinkFaults | None = None, stop_after: str | None = None,
-                          pending: DataFrame | None = None) -> SyncRun:
+                          pending: DataFrame | None = None,
+                          open_writer: Callable[[], RowWriter] | None = None) -> SyncRun:
     """Run (or finish) one sync and return its handle.
 
     ``run_id`` names the run; calling again with the id of a run that
     stopped finishes it.  ``stop_after`` ends the run after one of
     ``STEPS`` (for example to stage now and publish later).  ``pending``
     replaces the pending-items selection, e.g. with one page of it or the
-    rows of one streaming micro-batch.
+    rows of one streaming micro-batch.  ``open_writer`` connects to a remote
+    serving store, which then takes the serving rows.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}")
     run_id = run_id or uuid.uuid4().hex
-    run = SyncRun(state, run_id, faults or SinkFaults())
+    run = SyncRun(state, run_id, faults or SinkFaults(), open_writer)
 
     if not state.staged.completed(run_id, "stage"):
         if pending is None:
@@ -388,21 +437,9 @@ def sync_user_vectors_run(spark: SparkSession, inputs: SyncInputs, state: SyncSt
     if stop_after == "stage":
         return run
 
-    steps = (("user_vectors", state.user_vectors, lambda: run.user_vectors_merge()),
-             ("ledger", state.ledger, lambda: run.ledger_merge()),
-             ("serving", state.serving, lambda: run.serving_merge()))
-    for name, table, outcome in steps:
-        if not table.completed(run_id, "publish"):
-            run.remember_failed_users(name)
-            result = outcome()
-            if result.accepted.isEmpty():
-                pass  # nothing to write, so the table keeps its version
-            elif name == "ledger":
-                table.append(result.accepted.select(*schemas.LEDGER.fieldNames()),
-                             run_id, "publish")
-            else:
-                table.replace(result.merged, run_id, "publish")
-        if stop_after == name:
+    for sink in ("user_vectors", "ledger", "serving"):
+        run.write(sink)
+        if stop_after == sink:
             return run
 
     if not state.metrics.completed(run_id, "report"):

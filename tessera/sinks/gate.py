@@ -37,13 +37,11 @@ def publish_gated(sinks: Sinks, run_id: str, staged: DataFrame,
 
     Returns every rejected row across the sinks with ``sink`` and ``reason``.
     """
-    uv = merge.upsert_user_vectors(sinks.user_vectors.read(), vector_rows(staged))
-    if not sinks.user_vectors.completed(run_id, "publish"):
-        sinks.user_vectors.replace(uv.merged, run_id, "publish")
+    uv = merge.check_user_vectors(vector_rows(staged))
+    sinks.user_vectors.upsert(uv.accepted, merge.VECTOR_KEYS, run_id, "publish")
     to_ledger = _without(staged, uv.rejected, "namespace")
-    led = merge.append_ledger(sinks.ledger.read(), ledger_rows(to_ledger))
-    if not sinks.ledger.completed(run_id, "publish"):
-        sinks.ledger.append(led.accepted, run_id, "publish")
+    led = merge.check_ledger(ledger_rows(to_ledger))
+    sinks.ledger.append(led.accepted, run_id, "publish")
     rejects = (uv.rejected.select(F.lit("user_vectors").alias("sink"),
                                   F.col("namespace").alias("user_id"),
                                   F.col("id").alias("point_id"), "reason")
@@ -51,9 +49,8 @@ def publish_gated(sinks: Sinks, run_id: str, staged: DataFrame,
                                                 F.col("id").alias("point_id"), "reason")))
     if sinks.serving is not None and serving_rows is not None:
         to_serving = _without(to_ledger, led.rejected, "user_id")
-        srv = merge.upsert_serving(sinks.serving.read(), serving_rows(to_serving))
-        if not sinks.serving.completed(run_id, "publish"):
-            sinks.serving.replace(srv.merged, run_id, "publish")
+        srv = merge.check_serving(serving_rows(to_serving))
+        sinks.serving.upsert(srv.accepted, merge.SERVING_KEYS, run_id, "publish")
         rejects = rejects.unionByName(srv.rejected.select(
             F.lit("serving").alias("sink"), "user_id", "point_id", "reason"))
     return rejects

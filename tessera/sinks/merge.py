@@ -1,7 +1,8 @@
-"""Merge rules of the three state tables, as pure DataFrame functions.
+"""Which rows each state table takes, as pure DataFrame functions.
 
-Each function returns the accepted new rows and the rejected ones (with a
-reason); the caller writes the merged table through ``StateTable``.
+Each function returns the accepted rows and the rejected ones with a reason;
+``StateTable`` writes the accepted ones.  They look at keys only, so a caller
+can leave embeddings out and write them for the accepted keys.
 """
 
 from __future__ import annotations
@@ -11,104 +12,68 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+VECTOR_KEYS = ["namespace", "id"]
+SERVING_KEYS = ["user_id", "item_id"]
 
-@dataclass(frozen=True)
-class Merge:
-    """Outcome of merging new rows into a table."""
-
-    merged: DataFrame      # the whole table after the merge
-    accepted: DataFrame    # new rows that were written
-    rejected: DataFrame    # new rows that were not, with a ``reason`` column
 
+@dataclass(frozen=True)
+class Outcome:
+    """New rows that a table takes and those that it doesn't, with a ``reason`` column."""
 
-def _failed_users(rows: DataFrame, failed_users: DataFrame | None) -> Column:
-    """Column true for rows of users whose write failed at this sink."""
-    if failed_users is None:
-        return F.lit(False)
-    return F.col("_write_failed").isNotNull() & F.col("_write_failed")
+    accepted: DataFrame
+    rejected: DataFrame
 
 
-def _mark_failures(rows: DataFrame, failed_users: DataFrame | None,
-                   user_col: str) -> DataFrame:
+def _mark_failures(rows: DataFrame, failed_users: DataFrame | None, user_col: str) -> DataFrame:
+    """Add ``_write_failed``: the write of this row's user failed."""
     if failed_users is None:
-        return rows
+        return rows.withColumn("_write_failed", F.lit(False))
     failed = (failed_users.select(F.col("user_id").alias("_failed_user")).distinct()
-              .withColumn("_write_failed", F.lit(True)))
+              .withColumn("_failed", F.lit(True)).hint("shuffle_hash"))
     return (rows.join(failed, rows[user_col].eqNullSafe(failed["_failed_user"]), "left")
-            .drop("_failed_user"))
+            .withColumn("_write_failed", F.coalesce("_failed", F.lit(False))).drop("_failed_user", "_failed"))
 
 
-def _split(rows: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    tagged = rows.withColumn("reason", reason)
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason", "_write_failed")
-    rejected = tagged.where(F.col("reason").isNotNull()).drop("_write_failed")
-    return accepted, rejected
+def _split(rows: DataFrame, reason: Column, columns: list[str]) -> Outcome:
+    tagged = rows.select(*columns, reason.alias("reason"))
+    return Outcome(tagged.where(F.col("reason").isNull()).drop("reason"),
+                   tagged.where(F.col("reason").isNotNull()))
 
 
-def upsert_user_vectors(table: DataFrame, records: DataFrame,
-                        failed_users: DataFrame | None = None) -> Merge:
-    """Upsert records (namespace, id, values, metadata) by (namespace, id).
+def check_user_vectors(records: DataFrame, failed_users: DataFrame | None = None) -> Outcome:
+    """Records for an upsert by (namespace, id).
 
-    A key repeated among the new records is an input error: every copy is
-    rejected and the key keeps its old row.  A key with a valid record takes
-    the new values and metadata entirely; other keys keep their old rows.
-    ``failed_users`` lists users whose write failed, rejecting all their rows.
+    A key repeated among the records is an input error: every copy is
+    rejected and the key keeps its old row.  ``failed_users`` lists users
+    whose write failed, rejecting all their rows.
     """
-    per_key = Window.partitionBy("namespace", "id")
-    marked = _mark_failures(records.withColumn("_copies", F.count(F.lit(1)).over(per_key)),
-                            failed_users, "namespace")
-    reason = (F.when(F.col("namespace").isNull() | F.col("id").isNull(), F.lit("null_key"))
-              .when(F.col("_copies") > 1, F.lit("duplicate_key"))
-              .when(_failed_users(marked, failed_users), F.lit("write_failed")))
-    accepted, rejected = _split(marked, reason)
-    accepted = accepted.drop("_copies")
-    rejected = rejected.drop("_copies")
-    kept = table.join(accepted.select("namespace", "id"), ["namespace", "id"], "left_anti")
-    return Merge(kept.unionByName(accepted.select(*table.columns)), accepted, rejected)
-
-
-def append_ledger(table: DataFrame, rows: DataFrame,
-                  failed_users: DataFrame | None = None) -> Merge:
-    """Append rows as they are: no dedup against old rows or among new rows."""
-    marked = _mark_failures(rows, failed_users, "user_id")
-    reason = F.when(_failed_users(marked, failed_users), F.lit("write_failed"))
-    accepted, rejected = _split(marked, reason)
-    return Merge(table.unionByName(accepted.select(*table.columns)), accepted, rejected)
-
-
-def serving_reject_reason(failed: Column | None = None) -> Column:
-    """Why a serving row cannot be written; null when it can."""
-    item = F.col("item_id")
-    reason = (F.when(F.col("user_id").isNull(), F.lit("null_user"))
-              .when(item.isNull() | (item == F.lit("")), F.lit("empty_item_id"))
-              .when(F.col("point_id").isNull(), F.lit("null_point_id")))
-    if failed is not None:
-        reason = reason.when(failed, F.lit("write_failed"))
-    return reason
+    repeated = (records.groupBy(*VECTOR_KEYS).count().where(F.col("count") > 1)
+                .select(*VECTOR_KEYS, F.lit(True).alias("_repeated")).hint("shuffle_hash"))
+    marked = _mark_failures(records.join(repeated, VECTOR_KEYS, "left"), failed_users, "namespace")
+    reason = (F.when(F.col("namespace").isNull() | F.col("id").isNull(), "null_key")
+              .when(F.col("_repeated"), "duplicate_key").when(F.col("_write_failed"), "write_failed"))
+    return _split(marked, reason, records.columns)
+
 
+def check_ledger(rows: DataFrame, failed_users: DataFrame | None = None) -> Outcome:
+    """Rows to append as they are: no dedup against old rows or among new ones."""
+    return _split(_mark_failures(rows, failed_users, "user_id"), F.when(F.col("_write_failed"), "write_failed"),
+                  rows.columns)
 
-def upsert_serving(table: DataFrame, rows: DataFrame,
-                   failed_users: DataFrame | None = None) -> Merge:
-    """Upsert (user_id, item_id, point_id) rows by (user_id, item_id).
+
+def check_serving(rows: DataFrame, failed_users: DataFrame | None = None) -> Outcome:
+    """Rows for an upsert by (user_id, item_id).
 
     Rows with a null user, a null or empty item or a null point are
     rejected.  When valid rows repeat a key, the smallest point id is written
-    and the rest are rejected as duplicates.  A written row replaces every
-    existing row with the same key; other rows, including those with a null
-    item id and exact repeats, stay as they were.
+    and the rest are rejected as duplicates.
     """
-    marked = _mark_failures(rows, failed_users, "user_id")
-    failed = _failed_users(marked, failed_users) if failed_users is not None else None
-    validated = marked.withColumn("reason", serving_reject_reason(failed))
-    # Only valid rows compete for a key: invalid ones form their own groups.
-    per_key = (Window.partitionBy("user_id", "item_id", F.col("reason").isNull())
-               .orderBy(F.col("point_id").asc()))
-    ranked = validated.withColumn(
-        "_rank", F.when(F.col("reason").isNull(), F.row_number().over(per_key)))
-    final_reason = F.coalesce(F.col("reason"),
-                              F.when(F.col("_rank") > 1, F.lit("duplicate_key")))
-    tagged = ranked.withColumn("reason", final_reason).drop("_rank", "_write_failed")
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
-    kept = table.join(accepted.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-    return Merge(kept.unionByName(accepted.select(*table.columns)), accepted, rejected)
+    item = F.col("item_id")
+    reason = (F.when(F.col("user_id").isNull(), "null_user")
+              .when(item.isNull() | (item == ""), "empty_item_id")
+              .when(F.col("point_id").isNull(), "null_point_id").when(F.col("_write_failed"), "write_failed"))
+    checked = _mark_failures(rows, failed_users, "user_id").withColumn("_reason", reason)
+    # Invalid rows don't compete for a key.
+    per_key = Window.partitionBy(*SERVING_KEYS, F.when(F.col("_reason").isNotNull(), F.xxhash64("point_id"))).orderBy("point_id")
+    ranked = checked.withColumn("_rank", F.row_number().over(per_key))
+    return _split(ranked, F.coalesce("_reason", F.when(F.col("_rank") > 1, "duplicate_key")), rows.columns)

@@ -1,4 +1,4 @@
-"""Versioned Parquet state tables: atomic snapshot switches and idempotent appends.
+"""Versioned Parquet state tables: atomic switches, upserts by bucket and idempotent appends.
 
 Plain Parquet has no transactions, so each table under a state root is a
 list of immutable data folders named in a small commit log:
@@ -7,6 +7,10 @@ list of immutable data folders named in a small commit log:
   readers switch to it only after the commit row exists, so they never see
   a mix of old and new files, and the folder being read is never
   overwritten.
+* ``upsert`` deals the rows of a table that belongs to users into buckets by
+  a hash of the user, and writes only the buckets that the new rows fall
+  into.  One commit row switches all of them.  The number of buckets is the
+  session's number of shuffle partitions at the first upsert and stays.
 * ``append`` writes the new rows to a folder named after the run and step,
   then commits it.  A retried write overwrites the same uncommitted folder,
   and a step whose commit exists is skipped, so no row is added twice.
@@ -22,8 +26,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources.tables import empty_frame, is_missing_path_error, read_table
@@ -36,10 +44,14 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), True),
     T.StructField("step", T.StringType(), True),
     T.StructField("committed_at", T.TimestampType(), False),
+    T.StructField("bucket_count", T.IntegerType(), True),
+    T.StructField("rewritten", T.ArrayType(T.IntegerType()), True),
+    T.StructField("emptied", T.ArrayType(T.IntegerType()), True),
 ])
 
 SNAPSHOT = "snapshot"
 APPEND = "append"
+BUCKETS = "buckets"
 
 
 class CommitLog:
@@ -73,12 +85,12 @@ class CommitLog:
         return self._rows
 
     def add(self, table_name: str, kind: str, path: str, run_id: str | None,
-            step: str | None) -> None:
+            step: str | None, buckets: tuple = (None, None, None)) -> None:
         seq = max((r["seq"] for r in self.rows()), default=-1) + 1
         row = (seq, table_name, kind, path, run_id, step,
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.path))
+               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), *buckets)
+        values = [F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, COMMIT_SCHEMA)]
+        self.spark.range(1, numPartitions=1).select(*values).write.mode("append").parquet(self.path)
         # This object is the root's only writer, so its cached view stays
         # current by adding the row it just committed.
         self._rows = [*self.rows(), Row(**dict(zip(COMMIT_SCHEMA.fieldNames(), row)))]
@@ -87,17 +99,27 @@ class CommitLog:
         return any(r["run_id"] == run_id and r["step"] == step for r in self.rows())
 
 
+def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on equal keys, null equal to null."""
+    return reduce(Column.__and__, (left[key].eqNullSafe(right[key]) for key in keys))
+
+
 class StateTable:
-    """One table of a state root; see the module docstring."""
+    """One table of a state root; see the module docstring.
+
+    ``user_column`` names the user in tables that are upserted.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType,
-                 seed: str | None = None, log: CommitLog | None = None):
+                 seed: str | None = None, log: CommitLog | None = None,
+                 user_column: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
         self.schema = schema
         self.seed = seed
         self.log = log or CommitLog(spark, self.root)
+        self.user_column = user_column
 
     def _commits(self) -> list[Row]:
         return [r for r in self.log.rows() if r["table_name"] == self.name]
@@ -115,40 +137,59 @@ class StateTable:
                 self.log.seed_found[self.seed] = False
         return self.log.seed_found[self.seed]
 
-    def paths(self) -> list[str]:
-        """The data folders that make up the current version."""
+    def _layers(self) -> tuple[list[str], dict[int, str | None], int | None]:
+        """Whole folders of the current version, the newest folder of each bucket, and their number."""
         commits = self._commits()
-        if not commits:
-            return [self.seed] if self._seed_exists() else []
         snapshots = [i for i, r in enumerate(commits) if r["kind"] == SNAPSHOT]
-        start = snapshots[-1] if snapshots else 0
-        return [r["path"] for r in commits[start:]]
-
-    def read(self) -> DataFrame:
-        paths = self.paths()
+        current = commits[snapshots[-1]:] if snapshots else commits
+        whole = [r["path"] for r in current if r["kind"] != BUCKETS]
+        if not snapshots and self._seed_exists():
+            whole.insert(0, self.seed)
+        buckets: dict[int, str | None] = {}
+        for r in current:
+            if r["kind"] == BUCKETS:
+                buckets |= {b: f"{r['path']}/_bucket={b}" for b in r["rewritten"]} | dict.fromkeys(r["emptied"])
+        counts = {r["bucket_count"] for r in current if r["kind"] == BUCKETS}
+        return whole, buckets, counts.pop() if counts else None
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.user_column), F.lit(count)).cast("int")
+
+    def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
-        if len(paths) == 1:
-            return read_table(self.spark, paths[0], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def read(self, only: Sequence[int] | None = None) -> DataFrame:
+        """The current version, or its rows in the buckets ``only``."""
+        whole, buckets, count = self._layers()
+        if count is None and only is None:
+            return self._load(whole)
+        count = count or self.bucket_count()
+        wanted = set(range(count) if only is None else only)
+        rows = self._load([path for b, path in buckets.items() if path and b in wanted])
+        older = sorted(wanted - set(buckets))
+        if not whole or not older:
+            return rows
+        return self._load(whole).where(self._bucket(count).isin(older)).unionByName(rows)
+
+    def bucket_count(self) -> int:
+        return self._layers()[2] or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def touched_buckets(self, rows: DataFrame) -> list[int]:
+        """Buckets of the users in ``rows``: one number each, at most as many as there are buckets."""
+        return sorted(r[0] for r in rows.select(self._bucket(self.bucket_count())).distinct().collect())
+
     def completed(self, run_id: str, step: str) -> bool:
         return self.log.completed(run_id, f"{self.name}:{step}")
 
     def _folder(self, run_id: str, step: str) -> str:
         return f"{self.root}/{self.name}/{run_id}-{step}"
 
-    def _ensure_base(self) -> None:
-        # The first append to a seeded table records the seed as version 0,
-        # so later reads keep the seed rows without copying them.
-        if not self._commits() and self._seed_exists():
-            self.log.add(self.name, SNAPSHOT, self.seed, None, "seed")
-
     def append(self, rows: DataFrame, run_id: str, step: str) -> bool:
         """Add ``rows`` once per (run_id, step); False when already committed."""
         if self.completed(run_id, step):
             return False
-        self._ensure_base()
         folder = self._folder(run_id, step)
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
         self.log.add(self.name, APPEND, folder, run_id, f"{self.name}:{step}")
@@ -167,6 +208,33 @@ class StateTable:
         self.log.add(self.name, SNAPSHOT, folder, run_id, f"{self.name}:{step}")
         return True
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str], run_id: str, step: str) -> bool:
+        """Put ``rows`` in place of those with the same keys once per (run_id, step).
+
+        Keys compare exactly, null equal to null, and hold the table's user
+        column.  Only the buckets of the users in ``rows`` are read and
+        written; without rows nothing is.
+        """
+        touched = [] if self.completed(run_id, step) else self.touched_buckets(rows)
+        if not touched:
+            return False
+        old, new = self.read(touched), rows.select(*keys).hint("shuffle_hash")
+        return self.rewrite(old.join(new, same_keys(old, new, keys), "left_anti")
+                            .unionByName(rows.select(*self.schema.fieldNames())), touched, run_id, step)
+
+    def rewrite(self, rows: DataFrame, buckets: Sequence[int], run_id: str, step: str) -> bool:
+        """Make ``rows`` all there is in ``buckets`` once per (run_id, step); others stay as they are."""
+        if self.completed(run_id, step):
+            return False
+        count, folder = self.bucket_count(), self._folder(run_id, step)
+        dealt = rows.select(*self.schema.fieldNames(), self._bucket(count).alias("_bucket"))
+        # Rebalancing splits the bucket of a user with very many rows into several files.
+        dealt.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+        filled = {r[0] for r in self.spark.read.schema("_bucket int").parquet(folder).distinct().collect()}
+        self.log.add(self.name, BUCKETS, folder, run_id, f"{self.name}:{step}",
+                     (count, sorted(filled), sorted(set(buckets) - filled)))
+        return True
+
     def written(self, run_id: str, step: str) -> DataFrame:
         """The rows committed by one (run_id, step), or an empty frame."""
         for r in self._commits():

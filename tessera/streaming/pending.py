@@ -5,7 +5,7 @@ catalog and the ledger are static tables joined to each micro-batch.  The
 results are minimums per key, which do not depend on arrival order, batch
 boundaries or repeats, so the streaming aggregation needs no watermark and
 drops nothing as late: its state holds one row per key, the size of the
-result itself.  Each micro-batch's changed keys are merged into a snapshot
+result itself.  Each micro-batch's changed keys are upserted into a state
 table in ``foreachBatch``; the commit is keyed by the batch id, so a batch
 replayed after a failure is not applied twice, and the checkpoint lets a
 restarted query resume where it stopped.
@@ -88,16 +88,9 @@ def pending_queries_stream(search_stream: DataFrame, ledger: DataFrame) -> DataF
 def _merge_batches(table: StateTable, keys: list[str]):
     """foreachBatch function upserting each batch's changed keys into ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id}"
-        if table.completed(run_id, "merge"):
-            return
-        current = table.read()
-        cond = None
-        for key in keys:
-            term = current[key].eqNullSafe(batch[key])
-            cond = term if cond is None else cond & term
-        kept = current.join(batch, cond, "left_anti")
-        table.replace(kept.unionByName(batch.select(*current.columns)), run_id, "merge")
+        batch.persist()
+        table.upsert(batch, keys, f"batch-{batch_id}", "merge")
+        batch.unpersist()
     return merge
 
 
@@ -128,7 +121,7 @@ PENDING_QUERIES_SCHEMA = T.StructType([
 def keep_pending_items(spark: SparkSession, inputs: SyncInputs, ledger: DataFrame, root: str,
                        once: bool = True, max_files_per_trigger: int | None = None):
     """Maintain the pending items of streaming logs in the table ``root``/pending_items."""
-    table = StateTable(spark, root, "pending_items", PENDING_ITEMS_SCHEMA)
+    table = StateTable(spark, root, "pending_items", PENDING_ITEMS_SCHEMA, user_column="user_id")
     stream = pending_items_stream(
         read_stream(spark, inputs.click_out, schemas.INTERACTION_LOG, max_files_per_trigger),
         read_stream(spark, inputs.saved, schemas.INTERACTION_LOG, max_files_per_trigger),
@@ -141,7 +134,7 @@ def keep_pending_queries(spark: SparkSession, search_location: str, ledger: Data
                          root: str, once: bool = True,
                          max_files_per_trigger: int | None = None):
     """Maintain the pending searches of a streaming search log in ``root``/pending_queries."""
-    table = StateTable(spark, root, "pending_queries", PENDING_QUERIES_SCHEMA)
+    table = StateTable(spark, root, "pending_queries", PENDING_QUERIES_SCHEMA, user_column="user_id")
     stream = pending_queries_stream(
         read_stream(spark, search_location, schemas.SEARCH_QUERIES, max_files_per_trigger),
         ledger)

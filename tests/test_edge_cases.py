@@ -13,6 +13,7 @@ from tessera.operators import interactions as ix
 from tessera.operators import paging
 from tessera.operators import vectors as vx
 from tessera.sinks import merge
+from tessera.sinks.store import StateTable
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 
@@ -165,26 +166,36 @@ def test_numbered_rows_match_a_sort(spark):
         (i + 1, f"{i:05d}") for i in range(500)]
 
 
-def test_serving_upsert_rules(spark):
+def state_table(spark, scratch, rows, schema, user_column):
+    table = StateTable(spark, scratch, "table", schema, user_column=user_column)
+    table.replace(rows, "old", "write")
+    return table
+
+
+def test_serving_upsert_rules(spark, scratch):
     table = spark.createDataFrame([("u1", "i1", "old"), ("u1", None, "x"), ("u2", "i2", "y"),
                                    ("u2", "i2", "y")], schemas.SERVING)
     new = spark.createDataFrame([("u1", "i1", "p9"), ("u1", "i1", "p8"), (None, "i3", "p"),
                                  ("u3", "", "p"), ("u3", "i3", None)], schemas.SERVING)
-    result = merge.upsert_serving(table, new)
+    result = merge.check_serving(new)
+    stored = state_table(spark, scratch, table, schemas.SERVING, "user_id")
+    stored.upsert(result.accepted, merge.SERVING_KEYS, "new", "write")
     assert sorted(tuple(r) for r in result.accepted.collect()) == [("u1", "i1", "p8")]
     assert sorted(r["reason"] for r in result.rejected.collect()) == [
         "duplicate_key", "empty_item_id", "null_point_id", "null_user"]
-    assert sorted((tuple(r) for r in result.merged.collect()), key=str) == sorted(
+    assert sorted((tuple(r) for r in stored.read().collect()), key=str) == sorted(
         [("u1", "i1", "p8"), ("u1", None, "x"), ("u2", "i2", "y"), ("u2", "i2", "y")], key=str)
 
 
-def test_user_vector_upsert_rejects_repeated_keys(spark):
+def test_user_vector_upsert_rejects_repeated_keys(spark, scratch):
     meta = (None,) * 14
     table = spark.createDataFrame([("u1", "p1", [1.0], meta), ("u1", "p2", [2.0], meta)],
                                   schemas.USER_VECTORS)
     new = spark.createDataFrame([("u1", "p1", [5.0], meta), ("u1", "p2", [6.0], meta),
                                  ("u1", "p2", [7.0], meta)], schemas.USER_VECTORS)
-    result = merge.upsert_user_vectors(table, new)
-    merged = {r["id"]: r["values"] for r in result.merged.collect()}
+    result = merge.check_user_vectors(new)
+    stored = state_table(spark, scratch, table, schemas.USER_VECTORS, "namespace")
+    stored.upsert(result.accepted, merge.VECTOR_KEYS, "new", "write")
+    merged = {r["id"]: r["values"] for r in stored.read().collect()}
     assert merged == {"p1": [5.0], "p2": [2.0]}
     assert result.rejected.count() == 2
