@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 from math import ceil
@@ -27,6 +28,7 @@ from tessera.plans.sync import (SinkFaults, SyncInputs, SyncRun, SyncState,
                                 sync_user_vectors_run)
 from tessera.session import new_work_folder
 from tessera.sinks import merge
+from tessera.sinks.remote import RowWriter, write_rows
 
 
 def fresh_state(spark: SparkSession, folder: str | None, purpose: str) -> SyncState:
@@ -260,6 +262,28 @@ def upsert_serving(spark: SparkSession, folder: str, state: SyncState | None = N
     return state.serving.read()
 
 
+def publish_serving_remote(spark: SparkSession, folder: str, open_writer: Callable[[], RowWriter],
+                           state: SyncState | None = None) -> DataFrame:
+    """Publish a run's serving rows to a remote store; return the store's answer to each.
+
+    The store is the last sink of a sync run, in place of the serving table.
+    Answers are kept, so a restarted run doesn't write them again, and
+    rejected rows go to the state's rejects, from where
+    ``replay_to_store`` takes them.
+    """
+    state = state or fresh_state(spark, folder, "remote-serving")
+    run = sync_user_vectors_run(spark, SyncInputs.in_folder(folder), state, run_ts=DEFAULT_RUN_TS,
+                                open_writer=open_writer)
+    return state.answers.written(run.run_id, "publish")
+
+
+def replay_to_store(state: SyncState, run_id: str, open_writer: Callable[[], RowWriter]) -> DataFrame:
+    """Offer the rows that a remote store rejected in a run to it again; return its new answers."""
+    rejected = state.answers.written(run_id, "publish").where("status = 'rejected'")
+    state.answers.append(write_rows(rejected.drop("status", "reason"), open_writer), run_id, "replay")
+    return state.answers.written(run_id, "replay")
+
+
 def replay_serving_rejects(serving_table, rejects: DataFrame, run_id: str) -> DataFrame:
     """Upsert a run's serving rejects into serving again; report each reject.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -80,6 +81,7 @@ def ship_code_of(spark: SparkSession, obj) -> None:
     import sysconfig
     import zipfile
 
+    obj = obj.func if isinstance(obj, partial) else obj
     module = getattr(obj, "__module__", None) or type(obj).__module__
     name = module.split(".")[0]
     key = (id(spark.sparkContext), name)
