@@ -2,12 +2,14 @@
 
 Only the fetch itself runs in Python: ``mapInPandas`` calls the supplied
 fetcher for the distinct links of each partition with a bounded thread pool,
-so concurrency scales with the partition count.  Recognising the format from
+so concurrency scales with the partition count, and hands results on in chunks
+of bounded size.  Recognising the format from
 the signature bytes and everything after it are Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,6 +27,9 @@ Fetcher = Callable[[str], tuple[int, bytes]]
 
 FETCHED_SCHEMA = "image_location string, status int, body binary, raised boolean"
 
+# Bodies that a task holds before it hands them on, besides those being fetched.
+CHUNK_BYTES, CHUNK_ROWS = 32 << 20, 1000
+
 # Leading bytes of each recognised image format, as hex: JPEG FF D8 FF,
 # PNG 89 50 4E 47 0D 0A 1A 0A, GIF "GIF87a" / "GIF89a", WebP "RIFF" then
 # "WEBP" at byte 8, BMP "BM", TIFF "II*\0" / "MM\0*".
@@ -56,46 +61,67 @@ def image_format(body: Column | str) -> Column:
             .when(_starts(head, TIFF), F.lit("tiff")))
 
 
-def _fetch_partition(fetcher: Fetcher, concurrency: int):
-    def call(link: str) -> tuple[int | None, bytes | None, bool]:
+def _fetch_partition(fetcher: Fetcher, concurrency: int, chunk_bytes: int):
+    def call(link: str) -> tuple[str, int | None, bytes | None, bool]:
         try:
             status, body = fetcher(link)
-            return int(status), (bytes(body) if body is not None else None), False
+            return link, int(status), (bytes(body) if body is not None else None), False
         except Exception:
-            return None, None, True
+            return link, None, None, True
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        links, statuses, bodies, raised = zip(*rows)
+        return pd.DataFrame({"image_location": links, "status": pd.array(statuses, dtype="Int32"),
+                             "body": bodies, "raised": raised})
+
+    def answers(links: Iterator[str]) -> Iterator[tuple]:
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
-            for batch in batches:
-                links = batch["image_location"].tolist()
-                results = list(pool.map(call, links))
-                yield pd.DataFrame({
-                    "image_location": links,
-                    "status": pd.array([r[0] for r in results], dtype="Int32"),
-                    "body": [r[1] for r in results],
-                    "raised": [r[2] for r in results],
-                })
+            waiting = deque()
+            for link in links:
+                waiting.append(pool.submit(call, link))
+                if len(waiting) >= concurrency:
+                    yield waiting.popleft().result()
+            while waiting:
+                yield waiting.popleft().result()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done, size = [], 0
+        for answer in answers(link for batch in batches for link in batch["image_location"]):
+            done.append(answer)
+            size += len(answer[2] or b"")
+            if size >= chunk_bytes or len(done) >= CHUNK_ROWS:
+                yield frame(done)
+                done, size = [], 0
+        if done:
+            yield frame(done)
     return run
 
 
-def fetch_links(links: DataFrame, fetcher: Fetcher, concurrency: int = 8) -> DataFrame:
-    """Call ``fetcher`` once per row of a one-column ``image_location`` frame."""
-    ship_code_of(links.sparkSession, fetch_links)
-    ship_code_of(links.sparkSession, fetcher)
-    return links.select("image_location").mapInPandas(
-        _fetch_partition(fetcher, concurrency), FETCHED_SCHEMA)
+def fetch_links(links: DataFrame, fetcher: Fetcher, concurrency: int = 8, partitions: int | None = None,
+                chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Call ``fetcher`` once per different link of a one-column ``image_location`` frame.
+
+    Links are short and their bodies long, so the number of tasks does not
+    follow the size of the input: it is ``partitions``, by default the
+    session's number of shuffle partitions.
+    """
+    spark = links.sparkSession
+    ship_code_of(spark, fetch_links)
+    ship_code_of(spark, fetcher)
+    dealt = links.select("image_location").repartition(
+        partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), "image_location")
+    return dealt.distinct().mapInPandas(_fetch_partition(fetcher, concurrency, chunk_bytes), FETCHED_SCHEMA)
 
 
-def fetch_images(image_rows: DataFrame, fetcher: Fetcher, concurrency: int = 8) -> DataFrame:
+def fetch_images(image_rows: DataFrame, fetcher: Fetcher, concurrency: int = 8,
+                 partitions: int | None = None) -> DataFrame:
     """One row per distinct non-null link: status, format, content and error.
 
     The link is passed exactly as stored.  ``content`` is kept only for
     recognised images; ``error`` is 'http_<status>', 'fetch_error' when the
     fetcher raised, or 'not_an_image'.
     """
-    links = image_rows.where(F.col("image_location").isNotNull()).select("image_location") \
-        .distinct()
-    fetched = fetch_links(links, fetcher, concurrency)
+    fetched = fetch_links(image_rows.where(F.col("image_location").isNotNull()), fetcher, concurrency, partitions)
     fmt = F.when(F.col("status") == 200, image_format("body"))
     return fetched.select(
         "image_location", "status", fmt.alias("format"),
@@ -150,11 +176,12 @@ class HttpFetcher:
     """Fetch a link over HTTP(S) with a timeout; picklable, for ``fetch_images``.
 
     Returns (status, body) for any HTTP answer, including error statuses,
-    and raises for links it cannot reach or parse and for other schemes.
+    and raises for links it cannot reach or parse, for other schemes and for
+    bodies of more than ``max_bytes``.
     """
 
-    def __init__(self, timeout: float = 10.0, user_agent: str = "Mozilla/5.0"):
-        self.timeout = timeout
+    def __init__(self, timeout: float = 10.0, user_agent: str = "Mozilla/5.0", max_bytes: int = 32 << 20):
+        self.timeout, self.max_bytes = timeout, max_bytes
         self.user_agent = user_agent
 
     def __call__(self, link: str) -> tuple[int, bytes]:
@@ -166,6 +193,9 @@ class HttpFetcher:
         request = urllib.request.Request(link, headers={"User-Agent": self.user_agent})
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                return response.status, response.read()
+                body = response.read(self.max_bytes + 1)
+                if len(body) > self.max_bytes:
+                    raise ValueError(f"more than {self.max_bytes} bytes: {link[:100]}")
+                return response.status, body
         except urllib.error.HTTPError as error:
-            return error.code, error.read() or b""
+            return error.code, error.read(self.max_bytes) or b""

@@ -6,6 +6,7 @@ import os
 import sys
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -69,6 +70,16 @@ def test_fetch_images_recognises_formats_and_failures(spark):
     assert fetched["a.png"]["content"] == BODIES["a.png"][1]
 
 
+def test_large_bodies_are_handed_on_in_chunks():
+    sizes = {f"{i}.png": 1000 * (i % 7) for i in range(200)}
+    fetch = mx._fetch_partition(lambda link: (200, b"x" * sizes[link]), 4, 10_000)
+    links = pd.DataFrame({"image_location": list(sizes)})
+    chunks = list(fetch(iter([links[:150], links[:0], links[150:]])))
+    held = [sum(map(len, chunk["body"])) for chunk in chunks]
+    assert max(held) < 10_000 + max(sizes.values()) and min(held[:-1]) >= 10_000
+    assert [link for chunk in chunks for link in chunk["image_location"]] == list(sizes)
+
+
 def test_image_dataset_rejects_with_reason(spark):
     rows = spark.createDataFrame(
         [("u", "i", "a.png", "b", "c"), ("u", "i", "a.png", "a", None), ("u", "i", None, "t", "c"),
