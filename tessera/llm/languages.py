@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from tessera.session import ship_code_of
 # A sequence of four bytes enters the model from this share of its language's
 # text on, so there are at most 500,000 per language.
 LEAST_SHARE = 2e-6
-# Size of the table of code lengths; the most frequent contexts get its rows.
+# Size of one table of code lengths.  Languages share a table while all their
+# contexts fit; more languages get more tables, and texts are read once for each.
 MODEL_BYTES = 96 << 20
 
 # ASCII letters are coded in lower case and all digits alike.
@@ -101,17 +104,9 @@ class LanguageModel:
         third, second, first, last = self.symbols[parts]
         unseen = max(256 - len(known), 1)
 
-        # Rows of the table: no context, every single byte, then the most
-        # frequent longer contexts.
+        # Rows of the table: no context, every single byte, then the longer contexts.
         double, triple = second * width + first, (third * width + second) * width + first
-        room = max(MODEL_BYTES // (4 * width * len(self.names)) - 1 - width, 1)
-        frequent = []
-        for contexts, order in ((double, 0), (triple, 1)):
-            values, places = np.unique(contexts, return_inverse=True)
-            frequent.append(np.stack([np.bincount(places, n), np.full(len(values), order), values]))
-        frequent = np.concatenate(frequent, axis=1)
-        frequent = frequent[:, np.lexsort((frequent[1], -frequent[0]))[:room]].astype(np.int64)
-        doubles, triples = (np.sort(frequent[2][frequent[1] == order]) for order in (0, 1))
+        doubles, triples = np.unique(double), np.unique(triple)
         self.row_of = np.tile(1 + np.arange(width, dtype=np.int32), width * width)
         row_of = self.row_of.reshape(width, -1)
         row_of[:, doubles] = 1 + width + np.arange(len(doubles), dtype=np.int32)
@@ -120,15 +115,13 @@ class LanguageModel:
 
         levels = [(np.zeros(len(n), np.int64), 1, None), (first, width, np.zeros(width, np.int64))]
         for contexts, chosen, above in ((double, doubles, 1 + doubles % width), (triple, triples, shorter)):
-            place = np.minimum(np.searchsorted(chosen, contexts), max(len(chosen) - 1, 0))
-            found = chosen[place] == contexts if len(chosen) else np.zeros(len(contexts), bool)
-            levels.append((np.where(found, place, -1), len(chosen), above))
+            levels.append((np.searchsorted(chosen, contexts), len(chosen), above))
         self.table = np.zeros((1 + width + len(doubles) + len(triples), width, len(self.names)), np.float32)
         for k in range(len(self.names)):
             done = np.zeros((len(self.table), width))
             start = 0
             for place, count, above in levels:
-                own = (lang == k) & (place >= 0)
+                own = lang == k
                 counts = np.bincount(place[own] * width + last[own], n[own], count * width).reshape(count, width)
                 lower = np.full((1, width), 1 / 256) if above is None else done[above]
                 done[start:start + count] = _code_lengths(counts, lower, unseen)
@@ -148,33 +141,61 @@ class LanguageModel:
         return out
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    model = model.value
+@dataclass(frozen=True)
+class Languages:
+    """Names of all languages, and their models as broadcast tables."""
+
+    names: list[str]
+    parts: list[Broadcast]
+
+
+def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The best language of one table for each text, its code length, and how likely all are against it."""
+    names = np.array(model.value.names, object)
     for part, data, offsets in text_blocks(batches):
-        named = part.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
-        lang, score = np.full(part.num_rows, "und", object), np.zeros(part.num_rows)
-        if model.names:
-            bits = model.bits(data, offsets)
-            best = bits.argmin(axis=1)
-            likelihood = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
-            lang[named] = np.array(model.names, object)[best[named]]
-            score[named] = (1 / likelihood.sum(axis=1))[named]
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(lang, pa.string()), pa.array(score)],
-                                         names=["doc_id", "lang_pred", "score"])
-
-
-def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learn byte contexts of every language in ``docs`` (text, lang) from all of its texts."""
-    ship_code_of(docs.sparkSession, fit_languages)
+        bits = model.value.bits(data, offsets)
+        shortest = bits.min(axis=1, keepdims=True)
+        weight = np.exp2(np.maximum(shortest - bits, -1000)).sum(axis=1)
+        found = [pa.array(names[bits.argmin(axis=1)], pa.string()), pa.array(shortest[:, 0]), pa.array(weight)]
+        kept = [name for name in part.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *found], names=[*kept, "lang", "bits", "weight"])
+
+
+def _shared_tables(counts: DataFrame) -> list[list[str]]:
+    """Languages that share a table, by the number of their contexts."""
+    sizes = (counts.groupBy("lang").agg(F.count_distinct(F.shiftright("sequence", 8)).alias("contexts"),
+                                        F.count_distinct(F.col("sequence") % 256).alias("width")).orderBy("contexts", "lang"))
+    tables: list[list[str]] = []
+    contexts, width = 0, 0
+    for lang, more, wide in sizes.collect():  # one row a language
+        contexts, width = contexts + 2 * more, max(width, wide)
+        if not tables or 4 * contexts * width * (len(tables[-1]) + 1) > MODEL_BYTES:
+            tables.append([])
+            contexts, width = 2 * more, wide
+        tables[-1].append(lang)
+    return tables
+
+
+def fit_languages(docs: DataFrame) -> Languages:
+    """Learn byte contexts of every language in ``docs`` (text, lang) from all of its texts.
+
+    A sequence counts by its share of its own language, so small languages
+    keep their contexts beside large ones.
+    """
+    spark = docs.sparkSession
+    ship_code_of(spark, fit_languages)
     counts = write_table(
         docs.where("lang is not null and text is not null").select("text", "lang")
         .mapInArrow(_sequence_counts, "lang string, sequence long, n long")
         .groupBy("lang", "sequence").agg(F.sum("n").alias("n")), "sequences")
     totals = counts.groupBy("lang").agg((F.sum("n") * LEAST_SHARE).alias("least"))
-    return LanguageModel(counts.join(totals, "lang").where("n >= least").select("lang", "sequence", "n").collect())
+    frequent = write_table(counts.join(totals, "lang").where("n >= least").select("lang", "sequence", "n"), "frequent")
+    tables = _shared_tables(frequent)
+    parts = [spark.sparkContext.broadcast(LanguageModel(frequent.where(F.col("lang").isin(langs)).collect())) for langs in tables]
+    return Languages(sorted(sum(tables, [])), parts)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: Languages) -> DataFrame:
     """doc_id, lang_pred and score of every row of ``docs`` (doc_id, text).
 
     The language with the shortest code for the whole text wins, ties go to
@@ -182,10 +203,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     equally likely beforehand.  A null text, one without a letter, and any
     text if nothing was learnt are ``und`` with a score of 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-            .mapInArrow(partial(_predict, model=shared), "doc_id long, lang_pred string, score double"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
+    known = F.col("has_letter")
+    if not model.parts:
+        return rows.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    if len(model.parts) > 1:
+        rows = write_table(rows.withColumn("row", F.monotonically_increasing_id()), "texts")
+    kept = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes if name != "text")
+    found = [rows.mapInArrow(partial(_score, model=part), f"{kept}, lang string, bits double, weight double") for part in model.parts]
+    best = reduce(DataFrame.union, found)
+    if len(found) > 1:
+        # Each table's weight is relative to its own best language; they are added relative to the best of all.
+        best = best.groupBy("row", "doc_id", "has_letter").agg(
+            F.min(F.struct("bits", "lang")).alias("first"), F.collect_list(F.struct("bits", "weight")).alias("all"))
+        weights = F.transform("all", lambda x: x["weight"] * F.pow(F.lit(2.0), F.greatest(F.col("first.bits") - x["bits"], F.lit(-1000.0))))
+        best = best.select("doc_id", "has_letter", "first.lang",
+                           F.aggregate(weights, F.lit(0.0), lambda total, x: total + x).alias("weight"))
+    return best.select("doc_id", F.when(known, F.col("lang")).otherwise("und").alias("lang_pred"),
+                       F.when(known, 1 / F.col("weight")).otherwise(0.0).alias("score"))
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:

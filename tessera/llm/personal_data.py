@@ -53,7 +53,8 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
             spans.append((start, 0, done))
         at = text.find("@", max(at + 1, done))
     for match in _IP.finditer(text):
-        if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in match[0].split(".")):
+        # A part can have more zeros than a number may have digits.
+        if all(len(x) < 4 and int(x or "0") < 256 for x in (part.lstrip("0") for part in match[0].split("."))):
             spans.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")

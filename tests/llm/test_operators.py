@@ -167,6 +167,7 @@ def test_personal_data_in_contexts_of_learnt_values(spark):
 
 def test_known_spans_of_long_runs_take_little_time():
     assert personal_data.known_spans("1" * 200_000 + "a" * 200_000) == []
+    assert personal_data.known_spans("0" * 5000 + "1.0.0." + "0" * 5000) == [(0, 1, 10_006)]
 
 
 def test_chat_events_and_control_strings(spark):
@@ -202,11 +203,30 @@ def test_quality_and_languages_on_held_out_documents(spark, small_folder, odd, n
     model = languages.fit_languages(docs)
     found = {r.doc_id: r for r in languages.identify_languages(odd, model).collect()}
     assert found[1].lang_pred == found[2].lang_pred == found[5].lang_pred == "und" and found[4].lang_pred in model.names
+    truth = {r.doc_id: r.lang for r in docs.collect()}
+    held = languages.predict_languages(spark, small_folder).where("held_out and lang_pred != 'und'").collect()
+    assert sum(truth[r.doc_id] == r.lang_pred for r in held) >= 0.95 * len(held) > 0
     assert languages.identify_languages(odd, languages.fit_languages(nothing)).where("lang_pred != 'und'").isEmpty()
     unlabelled = quality.fit_quality(quality.document_statistics(odd), labels.limit(0))
     assert {r.score for r in quality.quality_scores(quality.document_statistics(odd), unlabelled).collect()} == {0.5}
 
 
+def test_languages_of_very_different_size(spark):
+    drawn = np.random.default_rng(8)
+    syllables = ["".join(map(chr, x)) for x in drawn.integers(97, 123, (300, 2))]
+    known, held = [], []
+    for k in range(50):  # made-up languages, each with 25 syllables of its own choice
+        own = drawn.choice(syllables, 25, replace=False)
+        say = lambda: " ".join("".join(drawn.choice(own, 3)) for _ in range(60))
+        known += [(0, say(), f"l{k:02}") for _ in range(2 if k % 2 else 60)]
+        held += [(k, say(), "") for _ in range(2)]
+    model = languages.fit_languages(spark.createDataFrame(known, DOCS))
+    assert len(model.names) == 50 and len(model.parts) > 1
+    found = languages.identify_languages(spark.createDataFrame(held, DOCS), model).collect()
+    assert len(found) == 100 and sum(r.lang_pred == f"l{r.doc_id:02}" for r in found) >= 98
+    assert all(0 < r.score <= 1 for r in found)
+
+
 def test_pipeline(spark, small_folder):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, small_folder)
