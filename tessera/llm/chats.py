@@ -28,14 +28,15 @@ def fold_events(events: DataFrame) -> DataFrame:
     message, ``edit`` replaces what it said so far, and ``regenerate``
     replaces it and withdraws all later messages that began before.  Null
     texts are empty; a null kind is a delta.  The first role that a message
-    names is its role.
+    names is its role.  An event that was logged twice counts once; other
+    events of equal ``seq`` apply in the order of their texts.
     """
     same_message = Window.partitionBy("conv_id", "message")
     earlier_messages = Window.partitionBy("conv_id").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
     all_of_message = same_message.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     restarted = F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq"))
     regenerated = F.when(F.col("kind") == "regenerate", F.col("seq"))
-    return (events.repartition("conv_id")
+    return (events.select("conv_id", "seq", "message", "kind", "role", "text").repartition("conv_id").distinct()
             .withColumn("withdrawn", F.max(regenerated).over(earlier_messages))
             .withColumn("from", F.max(restarted).over(same_message))
             .withColumn("role", F.coalesce(F.first("role", ignorenulls=True).over(all_of_message), F.lit("")))
@@ -66,7 +67,9 @@ def render_chats(messages: DataFrame) -> DataFrame:
 def parse_chats(chats: DataFrame) -> DataFrame:
     """Read rendered conversations back: conv_id, turns (role, text), loss_text, formatted."""
     turns = F.transform(F.filter(F.split("formatted", "</s>"), lambda x: x != ""), lambda x: F.split(x, r"\[/ROLE\]", 2))
-    marked = F.transform("loss_spans", lambda x: F.substring(F.encode("formatted", "UTF-8"), x["start"] + 1, x["length"]))
+    # An array of the one encoded text, so that it is encoded once and not for each span.
+    encoded = F.array(F.encode("formatted", "UTF-8"))
+    marked = F.transform(encoded, lambda text: F.transform("loss_spans", lambda x: F.substring(text, x["start"] + 1, x["length"])))[0]
     return chats.select(
         "conv_id", F.transform(turns, lambda x: F.struct(
             unescape(F.substring(x[0], len("<s>[ROLE]") + 1, 2 ** 31 - 1)).alias("role"), unescape(x[1]).alias("text"))).alias("turns"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.textblocks import write_table
+from tessera.llm.textblocks import plain_names, write_table
 
 # So many words in a row, with the rest of their lines, are a passage wherever
 # they start.  Lines also form chunks of MEAN_LINES lines on average, which
@@ -129,7 +129,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with their remaining text and its length; documents that lost all of it go."""
-    found = remove_repeated_passages(docs).where("removed_lines = 0 or text != ''")
-    return found.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long"))
-                            .otherwise(F.col("n_chars"))).select(docs.columns)
+    """``docs`` with their remaining text and its length; documents that lost all of it go.
+
+    Null and empty texts stay, and repeated rows lose the passages that the
+    first of them keeps.  Other columns of any name stay as they are.
+    """
+    plain = plain_names(docs, "doc_id", "text", "n_chars")
+    found = remove_repeated_passages(plain).where("removed_lines = 0 or text != ''")
+    return (found.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast("long"))
+                             .otherwise(F.col("n_chars"))).select(plain.columns).toDF(*docs.columns))

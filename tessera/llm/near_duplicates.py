@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.textblocks import (mix, shingle_sets, text_blocks, word_hashes,
+from tessera.llm.textblocks import (mix, plain_names, shingle_sets, text_blocks, word_hashes,
                                     write_table)
 from tessera.session import ship_code_of
 
@@ -221,6 +221,11 @@ def two_word_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with only the first document of each group of near duplicates by five-word shingles."""
-    surplus = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with only the first document of each group of near duplicates by five-word shingles.
+
+    Documents without words or text stay, and so do rows that repeat the id
+    of one that stays.  Columns of any name stay as they are.
+    """
+    plain = plain_names(docs, "doc_id", "text")
+    surplus = near_duplicates(plain).where("not kept").select("doc_id").distinct()
+    return plain.join(surplus, "doc_id", "left_anti").select(plain.columns).toDF(*docs.columns)

@@ -23,7 +23,10 @@ BUCKETS, DIMENSIONS, BITS = 4096, 4, 12
 
 # Where each bucket of hashed token ids lies among the few dimensions.
 _PROJECTION = np.random.default_rng(3).normal(size=(BUCKETS, DIMENSIONS)).astype(np.float32)
-_TOKENS = "doc_id long, ids binary, " + ", ".join(f"x{i} float" for i in range(DIMENSIONS))
+# Longer documents are dealt out in parts of so many tokens, so that equal
+# numbers of rows are about equal numbers of tokens.
+PART_TOKENS = 512
+_TOKENS = "doc_id long, start long, doc_tokens long, ids binary, " + ", ".join(f"x{i} float" for i in range(DIMENSIONS))
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -38,7 +41,7 @@ def _encoder(definition: str) -> WordTokenizer:
 
 
 def _token_ids(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    """Ids of each document with the end id, and its hashed vector's projection."""
+    """Ids of each document with the end id in parts, and the direction of its hashed vector's projection."""
     encoder, end = _encoder(definition), _packed_ids([END_ID])
     place = _PROJECTION[(mix(np.arange(1 << 18, dtype=np.uint64)) % np.uint64(BUCKETS)).astype(np.int64)]
     for part, _, _ in text_blocks(batches):
@@ -46,10 +49,16 @@ def _token_ids(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[p
         flat = np.frombuffer(b"".join(ids), np.uint32)
         sizes = np.array([len(x) // 4 for x in ids])
         starts = np.cumsum(sizes) - sizes
-        points = np.add.reduceat(place[flat & 0x3FFFF], starts, axis=0) / np.sqrt(sizes)[:, None]
+        points = np.add.reduceat(place[flat & 0x3FFFF], starts, axis=0)
+        points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+        parts = -(-sizes // PART_TOKENS)
+        doc = np.repeat(np.arange(len(ids)), parts)
+        first = (np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)) * PART_TOKENS
+        cut = [ids[i][4 * a:4 * (a + PART_TOKENS)] for i, a in zip(doc, first)]
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array(ids, pa.binary()), *map(pa.array, points.astype(np.float32).T)],
-            names=["doc_id", "ids", *[f"x{i}" for i in range(DIMENSIONS)]])
+            [part.column("doc_id").take(pa.array(doc)), pa.array(first), pa.array(sizes[doc]), pa.array(cut, pa.binary()),
+             *map(pa.array, points[doc].astype(np.float32).T)],
+            names=["doc_id", "start", "doc_tokens", "ids", *[f"x{i}" for i in range(DIMENSIONS)]])
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -94,13 +103,18 @@ def _cut(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Record
         parts = iter(held)
         doc, start, ids, total = next(parts, (None, 0, b"", 0))
         for size in sizes:
-            offset = 0
+            offset, pieces = 0, []
             while offset < size:
                 if not ids:
                     doc, start, ids, total = next(parts)
                 taken = min(size - offset, len(ids) // 4)
-                yield doc, start, taken, ids[:4 * taken], total, sequence, offset
+                if pieces and (doc, start) == (pieces[-1][0], pieces[-1][1] + pieces[-1][2]) and start:
+                    _, begun, length, before, *rest = pieces.pop()
+                    pieces.append((doc, begun, length + taken, before + ids[:4 * taken], *rest))
+                else:
+                    pieces.append((doc, start, taken, ids[:4 * taken], total, sequence, offset))
                 start, ids, offset = start + taken, ids[4 * taken:], offset + taken
+            yield from pieces
             sequence += 1
             waiting -= size
         held = [x for x in [(doc, start, ids, total), *parts] if x[2]]
@@ -114,9 +128,8 @@ def _cut(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Record
                 names=names)
 
     for batch in batches:
-        for doc, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-            ids = ids.as_py()
-            held.append((doc, 0, ids, len(ids) // 4))
+        for doc, start, ids, total in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "start", "ids", "doc_tokens"))):
+            held.append((doc, start, ids, total))
             waiting += len(ids) // 4
             if waiting >= 512 * capacity:
                 yield from table(fill([capacity] * (waiting // capacity)))
@@ -134,7 +147,7 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TO
     hashed token counts, so that a sequence holds similar ones.  Each range
     of the curve is laid end to end and cut; its rest is cut into sequences
     of powers of two, so no sequence needs padding.  Equal documents are
-    spread over ranges by a hash.  A null or empty text is its end id alone.
+    spread over ranges by a hash, and a range can start inside a long one.  A null or empty text is its end id alone.
     """
     ship_code_of(docs.sparkSession, pack_documents)
     tokens = write_table(
@@ -149,10 +162,10 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TO
     def place(x: pd.DataFrame) -> pd.Series:
         return pd.Series(hilbert_keys(np.clip((x.to_numpy() - low) / step, 0, (1 << BITS) - 1)))
 
-    order = ["place", "spread", "doc_id"]
+    order = ["place", "spread", "doc_id", "start"]
     return (tokens.withColumn("place", place(F.struct(*axes)))
-            .withColumn("spread", F.xxhash64("doc_id", F.length("ids")))
-            .select(*order, "ids").repartitionByRange(*order).sortWithinPartitions(*order, "ids")
+            .withColumn("spread", F.xxhash64("doc_id", "doc_tokens"))
+            .select(*order, "doc_tokens", "ids").repartitionByRange(*order).sortWithinPartitions(*order, "ids")
             .mapInArrow(partial(_cut, capacity=capacity), _PIECES))
 
 

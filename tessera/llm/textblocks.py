@@ -31,6 +31,14 @@ def write_table(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def plain_names(docs: DataFrame, *kept: str) -> DataFrame:
+    """``docs`` with numbers for names, but for the columns ``kept``; ``toDF(*docs.columns)`` names them back.
+
+    Between the two, columns of any name, also with dots, clash with nothing.
+    """
+    return docs.toDF(*[c if c in kept else f"_{i}" for i, c in enumerate(docs.columns)])
+
+
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts end to end, and where each text starts (null reads as empty)."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

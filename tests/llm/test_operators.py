@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import (chats, contamination, languages, line_duplicates, near_duplicates, packing,
                          personal_data, quality, tokens, vector_search)
@@ -227,6 +228,40 @@ def test_languages_of_very_different_size(spark):
     assert all(0 < r.score <= 1 for r in found)
 
 
+def test_ranges_hold_similar_numbers_of_tokens(spark):
+    definition = tokens.tokenizer_definition(None, "word_bpe_49k.json")
+    rows = [(i, prose(i, 20_000 if i % 100 == 0 else 20 + i % 300), "") for i in range(2000)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, DOCS), definition).collect()
+    held = np.zeros(8)
+    for r in pieces:
+        held[r.sequence_id >> 33] += r.length
+    held = held[held > 0]
+    assert held.max() < 2 * np.median(held)
+    done: dict = {}
+    for r in sorted(pieces, key=lambda r: (r.doc_id, r.start)):
+        assert r.start == done.get(r.doc_id, 0)
+        done[r.doc_id] = r.start + r.length
+        total = r.doc_tokens
+        assert done[r.doc_id] <= total
+
+
+def test_stages_take_columns_of_any_name(spark, odd):
+    names = ["removed_lines", "a.b", "kept", "component_id", "hash", "row"]
+    docs = odd.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), *[F.lit(i).alias(x) for i, x in enumerate(names)])
+    for stage in (line_duplicates.drop_repeated_passages, near_duplicates.keep_one_of_each):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and {tuple(r[3:]) for r in found.collect()} == {tuple(range(len(names)))}
+        assert {r.doc_id for r in found.collect()} == {1, 2, 3, 4, 5, None}
+        assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_long_conversations_take_time_in_proportion(spark):
+    events = spark.range(2000).selectExpr("1L conv_id", "id seq", "id message", "'delta' kind",
+                                          "if(id % 2 = 0, 'user', 'assistant') role", "'é' || id text")
+    read = chats.parse_chats(chats.render_chats(chats.fold_events(events.union(events)))).first()
+    assert read.loss_text == "".join(f"é{i}" for i in range(1, 2000, 2)) and len(read.turns) == 2000
+
+
 def test_pipeline(spark, small_folder):
     import corpus_pipeline
     packed = corpus_pipeline.run(spark, small_folder)
