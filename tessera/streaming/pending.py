@@ -88,9 +88,10 @@ def pending_queries_stream(search_stream: DataFrame, ledger: DataFrame) -> DataF
 def _merge_batches(table: StateTable, keys: list[str]):
     """foreachBatch function upserting each batch's changed keys into ``table``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        table.upsert(batch, keys, f"batch-{batch_id}", "merge")
-        batch.unpersist()
+        # Written once, because the upsert reads the rows several times.
+        path = f"{table.root}/_batches/{table.name}-{batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        table.upsert(table.spark.read.schema(table.schema).parquet(path), keys, f"batch-{batch_id}", "merge")
     return merge
 
 
