@@ -114,6 +114,63 @@ def listing_history(categorized: DataFrame, item_vectors: DataFrame, user_vector
         "listing_items")
 
 
+def find_rehomed(categorized: DataFrame, item_vectors: DataFrame) -> DataFrame:
+    """Vectors that a photo's category lacks while another has one: namespace, id, source_namespace.
+
+    Of several sources one with values comes first, then the latest
+    updated_at, then the smallest namespace.
+    """
+    wanted = (categorized.where("category_type is not null")
+              .select(F.col("category_type").alias("namespace"), F.col("point_id").alias("id")).distinct())
+    stored = item_vectors.select("namespace", "id", F.col("values").isNull().alias("_empty"),
+                                 F.col("metadata.updated_at").alias("_updated"))
+    age = F.coalesce(-F.unix_micros("_updated"), F.lit(2 ** 63 - 1))
+    sources = (stored.groupBy("id")
+               .agg(F.min(F.struct("_empty", age.alias("_age"), "namespace"))["namespace"].alias("source_namespace")))
+    return (wanted.join(stored, ["namespace", "id"], "left_anti").join(sources, "id")
+            .select("namespace", "id", "source_namespace"))
+
+
+def copy_vectors(rehomed: DataFrame, item_vectors: DataFrame) -> DataFrame:
+    """Item-vector rows for what ``find_rehomed`` found, with values and metadata of their source."""
+    keys = rehomed.select(F.col("namespace").alias("_new"), F.col("id").alias("_id"), "source_namespace")
+    keys = keys.hint("shuffle_hash")
+    return (item_vectors.join(keys, (F.col("id") == F.col("_id")) & (F.col("namespace") == F.col("source_namespace")))
+            .select(F.col("_new").alias("namespace"), "id", "values", "metadata"))
+
+
+def owners(name: str, rows: DataFrame) -> DataFrame:
+    """The user of each row of table ``name``; a user vector can belong to two."""
+    if name != VECTORS:
+        return rows.select("user_id")
+    return rows.select(F.explode(F.array_distinct(F.array("namespace", "metadata.user_id"))).alias("user_id"))
+
+
+def count_owned(tables: dict[str, DataFrame], user_ids: DataFrame | None, suffix: str) -> DataFrame:
+    """Rows of each user in each table: user_id, table_name, n_removed.
+
+    Users are those in ``user_ids`` (column user_id), else all whose id ends
+    in ``suffix``; those without a row in any table are left out.
+    """
+    owned = reduce(DataFrame.union, (owners(name, rows).withColumn("_table", F.lit(name))
+                                     for name, rows in tables.items()))
+    if user_ids is None:
+        owned = owned.where(F.col("user_id").endswith(suffix))
+    else:
+        owned = owned.join(user_ids.select("user_id"), "user_id", "left_semi")
+    counts = owned.groupBy("user_id").agg(*[F.count_if(F.col("_table") == name).alias(name) for name in tables])
+    per_table = F.array(*[F.struct(F.lit(name).alias("table_name"), F.col(name).alias("n_removed")) for name in tables])
+    return counts.select("user_id", F.inline(per_table))
+
+
+def without_users(name: str, rows: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """Rows of table ``name`` that belong to none of the users; null users stay."""
+    gone = user_ids.select(F.col("user_id").alias("_gone")).distinct()
+    for column in ("namespace", "metadata.user_id") if name == VECTORS else ("user_id",):
+        rows = rows.join(gone, F.col(column) == F.col("_gone"), "left_anti")
+    return rows
+
+
 REFRESH_USER_VECTORS_SQL = """
 WITH sources AS (
   SELECT u.namespace, u.id, arg_min(v."values", v.namespace) AS source
@@ -172,3 +229,30 @@ SELECT listing_id, user_id, held_items,
        list_filter(seen_items, lambda x: NOT list_contains(held_items, x)) AS held_back_items, listing_items
 FROM users JOIN every USING (listing_id)
 """
+
+REHOME_ITEM_VECTORS_SQL = f"""
+WITH wanted AS (SELECT DISTINCT category_type, point_id FROM ({ix.CATEGORIZED_INTERACTIONS_SQL})
+                WHERE category_type IS NOT NULL)
+SELECT w.category_type AS namespace, v.id, v.namespace AS source_namespace, v."values"
+FROM wanted w JOIN item_vectors v ON v.id = w.point_id
+WHERE NOT EXISTS (SELECT 1 FROM item_vectors o WHERE o.id = w.point_id AND o.namespace = w.category_type)
+QUALIFY row_number() OVER (PARTITION BY w.category_type, v.id ORDER BY v."values" IS NULL,
+                           v.metadata.updated_at DESC NULLS LAST, v.namespace) = 1
+"""
+
+FORGET_USERS_SQL = """
+WITH owned AS (
+  SELECT 'click_out' AS table_name, user_id FROM click_out UNION ALL
+  SELECT 'saved', user_id FROM saved UNION ALL
+  SELECT 'search_queries', user_id FROM search_queries UNION ALL
+  SELECT 'pin_queries', user_id FROM pin_queries UNION ALL
+  SELECT 'image_rows', user_id FROM image_rows UNION ALL
+  SELECT 'ledger', user_id FROM ledger UNION ALL
+  SELECT 'serving', user_id FROM serving UNION ALL
+  SELECT 'user_vectors', namespace FROM user_vectors UNION ALL
+  SELECT 'user_vectors', metadata.user_id FROM user_vectors WHERE metadata.user_id IS DISTINCT FROM namespace),
+tables AS (SELECT DISTINCT table_name FROM owned),
+users AS (SELECT DISTINCT user_id FROM owned WHERE user_id LIKE '%00')
+SELECT user_id, table_name, count(o.user_id) AS n_removed
+FROM users CROSS JOIN tables LEFT JOIN owned o USING (user_id, table_name) GROUP BY ALL
+"""

@@ -172,7 +172,9 @@ def missing_item_vectors(unseen: DataFrame, item_vectors: DataFrame) -> DataFram
     missing = unseen.join(keys, cond, "left_anti")
     elsewhere = (keys.join(missing.select(F.col("point_id").alias("_vid")), "_vid", "left_semi")
                  .groupBy("_vid")
-                 .agg(F.sort_array(F.collect_set("_ns")).alias("other_namespaces")))
+                 .agg(F.sort_array(F.collect_set("_ns")).alias("other_namespaces"))
+                 # Dealt out anew, so that the join has shuffles of its own and popular points can be split.
+                 .repartition("_vid", "other_namespaces"))
     return (missing.join(elsewhere, missing["point_id"] == elsewhere["_vid"], "left")
             .select("user_id", "item_id", "point_id", "category_type",
                     F.coalesce("other_namespaces", F.array().cast("array<string>"))

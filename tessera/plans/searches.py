@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import paging
+from tessera.operators import outcomes, paging
 from tessera.operators import queries as qx
 from tessera.operators import reports
 from tessera.plans.items import DEFAULT_RUN_TS
@@ -96,6 +96,12 @@ def state_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                                         load(spark, folder, "user_vectors"))
 
 
+def search_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clicks and saves each search of both logs led to, and when the first came."""
+    return outcomes.search_outcomes({log: load(spark, folder, log) for log in (qx.SEARCH_LOG, qx.PIN_LOG)},
+                                    load(spark, folder, "click_out"), load(spark, folder, "saved"))
+
+
 PENDING_QUERIES_PAGE_SQL = f"""
 SELECT * FROM ({qx.PENDING_QUERIES_SQL})
 ORDER BY user_id NULLS LAST, query_id NULLS LAST LIMIT 200 OFFSET 200

@@ -16,8 +16,10 @@ from tessera.operators import vectors as vx
 from tessera.plans.items import DEFAULT_RUN_TS, ItemInputs
 from tessera.plans.publish import fresh_state
 from tessera.plans.sync import SyncState, user_vector_rows
+from tessera.session import new_work_folder
 from tessera.sinks import merge
 from tessera.sources import load
+from tessera.sources.tables import table_path
 
 COMPARED = T.StructType([*(T.StructField(name, T.StringType()) for name in ("namespace", "id", "status")),
                          *(schemas.USER_VECTORS[name] for name in ("values", "metadata"))])
@@ -25,6 +27,18 @@ REPAIRS = T.StructType([
     *(T.StructField(name, T.StringType()) for name in ("user_id", "item_id", "point_id", "category_type")),
     *(T.StructField(name, T.BooleanType()) for name in ("added_vector", "added_ledger", "added_serving"))])
 
+REHOMED = T.StructType([T.StructField(name, T.StringType()) for name in ("namespace", "id", "source_namespace")])
+FORGOTTEN = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("table_name", T.StringType()),
+                          T.StructField("n_removed", T.LongType())])
+# Tables that name users, and the column by which those that are upserted are dealt out.
+USER_TABLES = {"click_out": None, "saved": None, "search_queries": None, "pin_queries": None, "image_rows": None,
+               "ledger": None, "serving": "user_id", "user_vectors": "namespace"}
+
+
+def stored_tables(spark: SparkSession, folder: str, purpose: str) -> SyncState:
+    """A new state root that starts from every table of ``folder``, inputs included."""
+    return SyncState(spark, new_work_folder(spark, purpose), {name: table_path(folder, name) for name in schemas.TABLES})
+
 
 def refresh_user_vectors(spark: SparkSession, folder: str, state: SyncState | None = None,
                          run_id: str | None = None) -> DataFrame:
@@ -76,3 +90,41 @@ def listing_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which users hold a vector of each listing, through which items, and which items share it."""
     inputs = ItemInputs.read(spark, folder)
     return ux.listing_history(inputs.categorized(), inputs.item_vectors, load(spark, folder, "user_vectors"))
+
+
+def rehome_item_vectors(spark: SparkSession, folder: str, state: SyncState | None = None,
+                        run_id: str | None = None) -> DataFrame:
+    """Copy photo vectors into the category that the sync looks in; report the rows added.
+
+    The new version of item_vectors is the old one plus a folder with the
+    added rows, so no embedding is written twice.  Without any nothing is
+    written.  A run that stopped can be repeated with its ``run_id``.
+    """
+    state, run_id = state or stored_tables(spark, folder, "rehome"), run_id or uuid.uuid4().hex
+    vectors, rehomed = state.table("item_vectors", schemas.ITEM_VECTORS), state.table("rehomed", REHOMED)
+    rehomed.append(ux.find_rehomed(ItemInputs.read(spark, folder).categorized(), vectors.read()), run_id, "find")
+    found = rehomed.written(run_id, "find")
+    if not found.isEmpty():
+        vectors.append(ux.copy_vectors(found, vectors.read()), run_id, "rehome")
+    return (vectors.written(run_id, "rehome").join(found.hint("shuffle_hash"), ["namespace", "id"])
+            .select("namespace", "id", "source_namespace", "values"))
+
+
+def forget_users(spark: SparkSession, folder: str, user_ids: DataFrame | None = None, suffix: str = "00",
+                 state: SyncState | None = None, run_id: str | None = None) -> DataFrame:
+    """Remove users from every log and state table; report their rows in each.
+
+    ``user_ids`` has a column user_id; without it, users whose id ends in
+    ``suffix`` go.  Only tables with rows of theirs are written.  The report
+    is stored first, so a run that stopped between tables can be repeated
+    with its ``run_id``; another run finds nothing left.
+    """
+    state, run_id = state or stored_tables(spark, folder, "forget"), run_id or uuid.uuid4().hex
+    tables = {name: state.table(name, schemas.TABLES[name], user) for name, user in USER_TABLES.items()}
+    forgotten = state.table("forgotten", FORGOTTEN)
+    forgotten.append(ux.count_owned({name: table.read() for name, table in tables.items()}, user_ids, suffix),
+                     run_id, "find")
+    found = forgotten.written(run_id, "find")
+    for (name,) in found.where("n_removed > 0").select("table_name").distinct().collect():  # a row per table
+        tables[name].replace(ux.without_users(name, tables[name].read(), found), run_id, "forget")
+    return found
