@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product: two groupings of one cover tree, compared node by node."""
+"""Exact top-k search by inner product: queries and data in one cover tree, descended in pairs of nodes."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ SAMPLE, NODES = 4096, 256
 QUERY_ROWS, DATA_ROWS = 2048, 4096
 
 _BLOCK = "block int, node array<int>, ids binary, vectors binary"
+_RESULT = "query_id long, rank int, vec_id long, score long"
 
 
 class CoverTree:
@@ -60,6 +61,50 @@ class CoverTree:
             active = active[[bool(self.children[x]) for x in node[active]]]
         return node
 
+    def radii(self, leaf_radii: dict[int, float]) -> np.ndarray:
+        """How far the rows below each node lie from its centre at most; -1 where there are none."""
+        out = np.full(len(self.centres), -1.0)
+        for node in reversed(range(len(out))):  # children come after their parent
+            below = [out[x] + np.linalg.norm(self.centres[x] - self.centres[node]) for x in self.children[node] if out[x] >= 0]
+            out[node] = max(below, default=leaf_radii.get(node, -1.0))
+        return out
+
+
+def _may_reach(bound, score):
+    """Whether a product of at most ``bound``, which is rounded, can be ``score`` or more."""
+    return bound + 1e-3 * (1 + np.abs(bound)) >= score
+
+
+def surviving_pairs(tree: CoverTree, queries: dict[int, float], data: dict[int, float],
+                    worst: dict[int, float]) -> list[tuple[int, int]]:
+    """Leaves whose rows must be compared: (query leaf, data leaf).
+
+    ``queries`` and ``data`` hold the covering radius of each leaf, ``worst``
+    the least kth score that the queries of a leaf have so far.  Descends
+    from the root paired with itself and leaves out a pair of nodes, with all
+    below it, if no product within their radii reaches the worst kth score.
+    """
+    q_radii, d_radii = tree.radii(queries), tree.radii(data)
+    norms = np.linalg.norm(tree.centres, axis=1)
+    least = np.full(len(norms), np.inf)
+    for node in reversed(range(len(least))):
+        least[node] = min([least[x] for x in tree.children[node]], default=worst.get(node, -np.inf) if node in queries else np.inf)
+    found, waiting = [], [(0, 0)]
+    while waiting:
+        q, d = waiting.pop()
+        if q_radii[q] < 0 or d_radii[d] < 0:
+            continue
+        bound = tree.centres[q] @ tree.centres[d] + q_radii[q] * norms[d] + norms[q] * d_radii[d] + q_radii[q] * d_radii[d]
+        if not _may_reach(bound, least[q]):
+            continue
+        if tree.children[q] and (q_radii[q] >= d_radii[d] or not tree.children[d]):
+            waiting += [(x, d) for x in tree.children[q]]
+        elif tree.children[d]:
+            waiting += [(q, x) for x in tree.children[d]]
+        else:
+            found.append((q, d))
+    return found
+
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros."""
@@ -71,9 +116,12 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def _place(batches: Iterator[pa.RecordBatch], tree: CoverTree, width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        leaf = tree.leaves(_matrix(batch.column("vector"), width))
-        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), pa.array(leaf.astype(np.int32))],
-                                         names=["vec_id", "vector", "leaf"])
+        vectors = _matrix(batch.column("vector"), width)
+        leaf = tree.leaves(vectors)
+        reach = np.linalg.norm(vectors - tree.centres[leaf], axis=1)
+        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"),
+                                          pa.array(leaf.astype(np.int32)), pa.array(reach)],
+                                         names=["vec_id", "vector", "leaf", "reach"])
 
 
 def _pack(table: pa.Table, width: int) -> pa.Table:
@@ -84,12 +132,12 @@ def _pack(table: pa.Table, width: int) -> pa.Table:
                     schema=pa.schema([("block", pa.int32()), ("node", pa.list_(pa.int32())), ("ids", pa.binary()), ("vectors", pa.binary())]))
 
 
-def _blocks(placed: DataFrame, rows: int, width: int) -> DataFrame:
-    """Packed blocks of about ``rows`` vectors that lie near each other in the tree.
+def _deal(spark: SparkSession, sizes: dict[int, int], rows: int) -> DataFrame:
+    """The blocks of each leaf: leaf, first, parts.
 
-    A leaf with more vectors than a block is dealt over several by a hash.
+    Leaves that lie near each other in the tree share a block of about
+    ``rows`` vectors; one with more is dealt over several.
     """
-    sizes = dict(placed.groupBy("leaf").count().collect())  # a row per leaf
     first, filled, dealt = 0, 0, []
     for leaf in sorted(sizes):
         if filled and filled + sizes[leaf] > rows:
@@ -97,12 +145,20 @@ def _blocks(placed: DataFrame, rows: int, width: int) -> DataFrame:
         parts = -(-sizes[leaf] // rows)
         dealt.append((leaf, first, parts))
         first, filled = (first + parts, 0) if parts > 1 else (first, filled + sizes[leaf])
-    plan = placed.sparkSession.createDataFrame(dealt, "leaf int, first int, parts int")
+    return spark.createDataFrame(dealt, "leaf int, first int, parts int")
+
+
+def _blocks(placed: DataFrame, dealt: DataFrame, width: int) -> DataFrame:
+    """Packed blocks of vectors, as ``_deal`` planned them."""
     block = (F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts")).cast("int")
-    return (placed.join(F.broadcast(plan), "leaf").select(block.alias("block"), "leaf", "vec_id", "vector")
+    return (placed.join(F.broadcast(dealt), "leaf").select(block.alias("block"), "leaf", "vec_id", "vector")
             .groupBy("block").applyInArrow(lambda table: _pack(table, width), _BLOCK))
 
 
+def _numbers(dealt: DataFrame, leaf: str, block: str) -> DataFrame:
+    return dealt.select(F.col("leaf").alias(leaf), F.explode(F.expr("sequence(first, first + parts - 1)")).alias(block))
+
+
 class _Nodes:
     """Rows of a block by tree node, with each node's centre and covering radius."""
 
@@ -111,6 +167,7 @@ class _Nodes:
         self.vectors = np.frombuffer(vectors).reshape(len(self.ids), -1)
         leaves = np.array(leaves)
         self.cuts = [0, *(np.flatnonzero(leaves[1:] != leaves[:-1]) + 1), len(leaves)]
+        self.leaves = leaves[self.cuts[:-1]]
         parts = [self.vectors[a:b] for a, b in zip(self.cuts, self.cuts[1:])]
         self.centres = np.array([x.mean(axis=0) for x in parts])
         self.radii = np.array([np.linalg.norm(x - c, axis=1).max() for x, c in zip(parts, self.centres)])
@@ -123,11 +180,12 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a.astype(np.int64) @ b.astype(np.int64).T
 
 
-def _search(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Best rows of a data block for each query of a query block.
+def _search(batches: Iterator[pa.RecordBatch], count: int, worst: dict[int, float]) -> Iterator[pa.RecordBatch]:
+    """Best rows of a data block for each query of a query block, with the query's leaf.
 
     A pair of nodes is skipped if no inner product within their radii can
-    reach the worst kth score found so far in the query node.
+    reach the worst kth score found so far in the query node, here or, as
+    ``worst`` of its leaf, in another block.
     """
     for batch in batches:
         for row in batch.to_pylist():
@@ -138,8 +196,11 @@ def _search(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.Record
             found = []
             for i, (a, b) in enumerate(zip(queries.cuts, queries.cuts[1:])):
                 ids, scores = np.zeros((b - a, 0), np.int64), np.zeros((b - a, 0), np.int64)
+                least = worst.get(int(queries.leaves[i]), -np.inf)
                 for j in np.argsort(-bounds[i]):
-                    if scores.shape[1] >= count and bounds[i, j] + 1e-3 * (1 + abs(bounds[i, j])) < scores[:, -1].min():
+                    if scores.shape[1] >= count:
+                        least = max(least, scores[:, -1].min())
+                    if not _may_reach(bounds[i, j], least):
                         break
                     own = slice(data.cuts[j], data.cuts[j + 1])
                     more = _products(queries.vectors[a:b], data.vectors[own])
@@ -149,12 +210,13 @@ def _search(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.Record
                     best = np.lexsort((ids, -np.maximum(scores, -np.iinfo(np.int64).max)), axis=1)[:, :count]
                     scores, ids = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
                 real = scores != np.iinfo(np.int64).min
-                found.append((np.broadcast_to(queries.ids[a:b, None], ids.shape)[real], ids[real], scores[real]))
+                found.append((np.broadcast_to(queries.ids[a:b, None], ids.shape)[real], ids[real], scores[real],
+                              np.full(real.sum(), queries.leaves[i], np.int32)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
-                                             names=["query_id", "vec_id", "score"])
+                                             names=["query_id", "vec_id", "score", "leaf"])
 
 
-def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: str, count: int = NEIGHBOURS) -> DataFrame:
     """The ``count`` other rows with the highest inner product for each row that ``is_query`` selects.
 
     ``vectors``: vec_id, vector (whole numbers as DOUBLE).  Returns query_id,
@@ -162,8 +224,11 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS) -> Da
     filled up with zeros.  Rows without id take no part.
 
     Queries and data are put into the same cover tree and packed into blocks
-    of neighbouring nodes.  Every block of queries meets every block of data
-    once, and there whole nodes are skipped by their covering radii.
+    of neighbouring nodes.  Every block of queries first meets one promising
+    block of data.  With the scores found there, a descent over pairs of
+    nodes leaves out those that cannot do better, and only blocks with a pair
+    that is left meet.  On the driver there is a row per leaf or pair of
+    leaves, never one per vector or block.
     """
     spark = vectors.sparkSession
     ship_code_of(spark, nearest_vectors)
@@ -171,19 +236,41 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = NEIGHBOURS) -> Da
     width = max(vectors.agg(F.max(F.size("vector"))).first()[0] or 1, 1)
     sample = [x[0] for x in vectors.orderBy(F.xxhash64("vec_id")).select("vector").limit(SAMPLE).collect()]
     if not sample:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        return spark.createDataFrame([], _RESULT)
     tree = CoverTree(_matrix(pa.array(sample, pa.list_(pa.float64())), width))
     placed = write_table(vectors.mapInArrow(partial(_place, tree=tree, width=width),
-                                            "vec_id long, vector array<double>, leaf int"), "placed")
-    data = write_table(_blocks(placed, DATA_ROWS, width), "blocks")
-    queries = write_table(_blocks(placed.where(is_query), QUERY_ROWS, width), "blocks")
-    # Small keys are paired first, then the blocks are fetched by them.
-    numbers = [x[0] for x in data.select("block").collect()]
-    pairs = queries.select(F.col("block").alias("q_block"), F.explode(F.lit(numbers)).alias("block"))
-    queries = queries.select(F.col("block").alias("q_block"), F.col("node").alias("q_node"),
-                             F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    best = (pairs.repartition("q_block", "block").join(data, "block").join(queries, "q_block")
-            .mapInArrow(partial(_search, count=count), "query_id long, vec_id long, score long"))
+                                            "vec_id long, vector array<double>, leaf int, reach double"), "placed")
+    asked = F.coalesce(F.expr(is_query), F.lit(False))
+    leaves = placed.groupBy("leaf").agg(F.count("*").alias("rows"), F.max("reach").alias("radius"), F.count_if(asked).alias("asked"),
+                                        F.max(F.when(asked, F.col("reach"))).alias("asked_radius")).collect()  # a row per leaf
+    asking = [x for x in leaves if x.asked]
+    if not asking:
+        return spark.createDataFrame([], _RESULT)
+    d_dealt = _deal(spark, {x.leaf: x.rows for x in leaves}, DATA_ROWS)
+    q_dealt = _deal(spark, {x.leaf: x.asked for x in asking}, QUERY_ROWS)
+    data = write_table(_blocks(placed, d_dealt, width), "blocks")
+    queries = (write_table(_blocks(placed.where(is_query), q_dealt, width), "blocks")
+               .select(F.col("block").alias("q_block"), F.col("node").alias("q_node"),
+                       F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors")))
+
+    def search(pairs: DataFrame, worst: dict[int, float]) -> DataFrame:
+        # Small keys are paired first, then the blocks are fetched by them.
+        return (pairs.repartition("q_block", "block").join(data, "block").join(queries, "q_block")
+                .mapInArrow(partial(_search, count=count, worst=worst), "query_id long, vec_id long, score long, leaf int"))
+
+    own = np.array([x.leaf for x in leaves])
+    promising = [(x.leaf, int(own[(tree.centres[own] @ tree.centres[x.leaf]).argmax()])) for x in asking]
+    first_pairs = (spark.createDataFrame(promising, "q_leaf int, leaf int").join(d_dealt, "leaf")
+                   .join(_numbers(q_dealt, "q_leaf", "q_block"), "q_leaf").groupBy("q_block").agg(F.min("first").alias("block")))
+    first = write_table(search(first_pairs, {}), "first")
+    kth = first.groupBy("leaf", "query_id").agg(F.count("*").alias("n"), F.min("score").alias("score")).where(F.col("n") >= count)
+    known = {x.leaf: x for x in kth.groupBy("leaf").agg(F.count("*").alias("full"), F.min("score").alias("score")).collect()}
+    worst = {x.leaf: float(known[x.leaf].score) for x in asking if x.leaf in known and known[x.leaf].full == x.asked}
+    left = surviving_pairs(tree, {x.leaf: x.asked_radius for x in asking}, {x.leaf: x.radius for x in leaves}, worst)
+    pairs = (spark.createDataFrame(left, "q_leaf int, leaf int").join(_numbers(q_dealt, "q_leaf", "q_block"), "q_leaf")
+             .join(_numbers(d_dealt, "leaf", "block"), "leaf").select("q_block", "block").distinct()
+             .join(first_pairs, ["q_block", "block"], "left_anti"))
+    best = first.union(search(pairs, worst))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

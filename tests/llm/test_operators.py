@@ -196,6 +196,31 @@ def test_vector_search_equals_brute_force(spark):
         assert [got[i, k + 1] for k in range(7)] == [(j, scores[j]) for j in best]
 
 
+def test_vector_search_leaves_out_far_clusters(spark, monkeypatch):
+    # As with many rows: a leaf fills a block or more.
+    for name, value in (("NODES", 32), ("DATA_ROWS", 64), ("QUERY_ROWS", 4)):
+        monkeypatch.setattr(vector_search, name, value)
+    real, left = vector_search.surviving_pairs, []
+
+    def recorded(tree, queries, data, worst):
+        left.append((len(real(tree, queries, data, worst)), len(queries) * len(data)))
+        return real(tree, queries, data, worst)
+
+    monkeypatch.setattr(vector_search, "surviving_pairs", recorded)
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(20, 12))
+    centres *= 1000 / np.linalg.norm(centres, axis=1)[:, None]
+    vectors = np.floor(np.repeat(centres, 100, axis=0) + rng.normal(size=(2000, 12)) * 5)
+    rows = [(i, x.tolist()) for i, x in enumerate(vectors)]
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, "vec_id long, vector array<double>"), "vec_id % 20 = 0", 10)
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in found.collect()}
+    assert len(got) == 1000 and len(left) == 1 and left[0][0] < left[0][1] / 5
+    for i in range(0, 2000, 20):
+        scores = vectors @ vectors[i]
+        best = [j for j in np.lexsort((np.arange(2000), -scores)) if j != i][:10]
+        assert [got[i, k + 1] for k in range(10)] == [(j, scores[j]) for j in best]
+
+
 def test_quality_and_languages_on_held_out_documents(spark, small_folder, odd, nothing):
     labels = spark.read.parquet(f"{small_folder}/../sf0.01/labels.parquet")
     scores = quality.score_documents(spark, f"{small_folder}/../sf0.01").where("held_out").join(labels, "doc_id")
