@@ -9,8 +9,12 @@ from tessera.llm.textblocks import write_table
 
 
 def _star(edges: DataFrame) -> DataFrame:
-    """Each edge's ``node`` side with the least node that its neighbours know."""
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    """Each edge's ``node`` side with the least node that its neighbours know.
+
+    The minima are dealt out anew, so that the join has shuffles of its own
+    and the edges of a popular node can be split.
+    """
+    least = edges.groupBy("node").agg(F.min("other").alias("least")).repartition("node", "least")
     return edges.join(least, "node")
 
 

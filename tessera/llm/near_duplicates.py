@@ -102,6 +102,29 @@ def _similar(ids: np.ndarray, sets: list[bytes], percent: int) -> np.ndarray:
     return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
 
 
+def _likely_with_first(values: list[bytes], firsts: list[bytes]) -> np.ndarray:
+    """``_likely``, of each member with its group's first alone."""
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (values, firsts))
+    return (a == b).mean(axis=1) >= LEAST_ESTIMATE
+
+
+def _similar_to_first(values: list[bytes], firsts: list[bytes], percent: int) -> np.ndarray:
+    """``_similar``, of each member with its group's first alone."""
+    found = np.zeros(len(values), bool)
+    for i, (a, b) in enumerate(zip(values, firsts)):
+        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        found[i] = 100 * both >= percent * (len(a) + len(b) - both)
+    return found
+
+
+def _meet_first(batches: Iterator[pa.RecordBatch], link_first) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            linked = link_first(batch.column("value").to_pylist(), batch.column("first_value").to_pylist())
+            yield batch.drop_columns(["first_value"]).append_column("linked", pa.array(linked))
+
+
 def _stars(batches: Iterator[pa.RecordBatch], link) -> Iterator[pa.RecordBatch]:
     """Rows sorted by ``block``: link the members of each block, return one edge per member."""
     def edges(block: pa.Table) -> np.ndarray:
@@ -134,20 +157,43 @@ def _chunks(members: Column, words: Column | int = 0) -> Column:
     return F.greatest(F.ceil(members / CHUNK), F.ceil(F.lit(words) / CHUNK_WORDS)).cast("int").alias("chunks")
 
 
-def _link_groups(members: DataFrame, link) -> DataFrame:
-    """Links inside groups of any size, compared in blocks of at most two chunks.
+def _compare(dealt: DataFrame, link) -> DataFrame:
+    """Links inside blocks of two chunks: group_key, own and other chunk, doc_id, value."""
+    return (dealt.select(F.xxhash64("group_key", F.least("own", "with"), F.greatest("own", "with")).alias("block"),
+                         "doc_id", "value")
+            .repartition("block").sortWithinPartitions("block", "doc_id")
+            .mapInArrow(partial(_stars, link=link), "a long, b long"))
+
 
-    ``members``: group_key, chunks, doc_id, value.  Members of a group are
-    dealt into its chunks, and every two chunks meet in one block.
+def _link_groups(members: DataFrame, link, link_first) -> DataFrame:
+    """Links that connect each group as all links inside it would.
+
+    ``members``: group_key, chunks, doc_id, value.  A group of one chunk is
+    compared in one block.  In a larger one every member first meets the
+    group's first.  Those linked with it are connected already, so only the
+    others, dealt into chunks, meet each other and the rest: a large group of
+    near copies takes time in proportion to its size.
     """
-    own = F.pmod(F.xxhash64("doc_id"), "chunks").cast("int")
-    blocks = (members.withColumn("own", own)
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .where("own != with or chunks = 1")
-              .select(F.xxhash64("group_key", F.least("own", "with"), F.greatest("own", "with"))
-                      .alias("block"), "doc_id", "value"))
-    return (blocks.repartition("block").sortWithinPartitions("block", "doc_id")
-            .mapInArrow(partial(_stars, link=link), "a long, b long"))
+    members = write_table(members, "members")
+    found = _compare(members.where("chunks = 1").withColumns({"own": F.lit(0), "with": F.lit(0)}), link)
+    large = members.where("chunks > 1")
+    if large.isEmpty():
+        return found
+    # Dealt out anew, so that the join has shuffles of its own and a large group can be split.
+    first = (large.groupBy("group_key").agg(F.min("doc_id").alias("first_id"), F.min_by("value", "doc_id").alias("first_value"))
+             .repartition("group_key", "first_id"))
+    met = write_table(large.join(first, "group_key").select("group_key", "chunks", "doc_id", "value", "first_id", "first_value")
+                      .mapInArrow(partial(_meet_first, link_first=link_first),
+                                  "group_key long, chunks int, doc_id long, value binary, first_id long, linked boolean"), "met")
+    share = lambda n: F.ceil(F.max("chunks") * n / F.count("*")).cast("int")
+    sizes = (met.groupBy("group_key").agg(share(F.count_if(~F.col("linked"))).alias("apart"),
+                                          share(F.count_if("linked")).alias("joined")).where("apart > 0"))
+    place = lambda chunks: F.pmod(F.xxhash64("doc_id"), chunks).cast("int")
+    dealt = (met.join(sizes.repartition("group_key", "apart"), "group_key")
+             .withColumn("own", F.when(F.col("linked"), F.col("apart") + place("joined")).otherwise(place("apart")))
+             .withColumn("with", F.explode(F.expr("sequence(0, if(linked, apart, apart + joined) - 1)"))).where("own != with"))
+    return (found.union(met.where("linked and doc_id != first_id").select("doc_id", "first_id"))
+            .union(_compare(dealt, link)))
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -172,8 +218,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     Texts with equal sets are first reduced to one of them.  Bands of
     minhash values put similar texts into common buckets, agreement of all
     minima there finds likely links, and every likely group is then compared
-    on full sets, so a link is never accepted on an estimate.  Buckets and
-    groups of any size are compared in blocks of bounded size.
+    on full sets, so a link is never accepted on an estimate.  In large
+    buckets and groups only members that differ from the first one are
+    compared with all others, in blocks of bounded size.
 
     Empty and null texts are linked with nothing.  A row without a doc_id
     has no component and is kept.  Rows that share a doc_id are one document,
@@ -195,7 +242,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     shared = members.groupBy("group_key").agg(F.count("*").alias("n")).where("n > 1")
     members = (members.join(shared.select("group_key", _chunks(F.col("n"))), "group_key")
                .join(distinct.select("doc_id", F.col("minima").alias("value")), "doc_id"))
-    likely = connected_components(_link_groups(members, _likely))
+    likely = connected_components(_link_groups(members, _likely, _likely_with_first))
 
     groups = (likely.select("component", F.explode(F.array("node", "component")).alias("doc_id"))
               .distinct().join(distinct.select("doc_id", "n_shingles"), "doc_id"))
@@ -205,7 +252,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     exact = _link_groups(
         texts.mapInArrow(partial(_full_sets, size=words_per_shingle),
                          "group_key long, chunks int, doc_id long, value binary"),
-        partial(_similar, percent=percent))
+        partial(_similar, percent=percent), partial(_similar_to_first, percent=percent))
     found = connected_components(exact.union(copies))
 
     return (sketches.select("doc_id", "n_shingles")

@@ -52,6 +52,40 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0} and sum(r.kept for r in found) == 1
 
 
+def test_large_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHUNK", 8)
+    compared, real = [], near_duplicates._compare
+
+    def counted(dealt, link):
+        compared.append(dealt.count())
+        return real(dealt, link)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counted)
+    drawn, texts = np.random.default_rng(5), []
+    for family in range(3):
+        base = prose(500, 120).split()[:100 - family * 9] + prose(600 + family, 9 * family + 1).split()
+        for _ in range(60):
+            words = list(base)
+            for i in drawn.integers(0, len(words), drawn.integers(0, 9)):
+                words[i] = f"x{drawn.integers(1 << 30)}"
+            texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 2]) for i in range(len(t.split()) - 1)} for t in texts]
+    groups = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if groups[i] != groups[j] and 100 * len(a & b) >= 80 * len(a | b):
+                groups = [min(groups[i], groups[j]) if g in (groups[i], groups[j]) else g for g in groups]
+    rows = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows, 2).collect()}
+    assert [found[i] for i in range(len(texts))] == groups and len(compared) == 4
+
+    compared.clear()  # Copies of one text with a word changed: none differs much from the first.
+    base = prose(700, 400).split()
+    rows = [(i, " ".join(base[:i] + ["changed"] + base[i + 1:]), "") for i in range(200)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), 2).collect()
+    assert {r.component_id for r in found} == {0} and compared[-1] == 0
+
+
 def test_passages(spark, odd, nothing):
     passage, own = prose(4, 60), [prose(i, 20) for i in range(5, 9)]
     rows = [(20, f"{own[0]}\n{passage}\n{own[1]}", ""), (21, f"{own[2]}\n{passage}", ""), (22, own[3], "")]
