@@ -158,10 +158,15 @@ def _chunks(members: Column, words: Column | int = 0) -> Column:
 
 
 def _compare(dealt: DataFrame, link) -> DataFrame:
-    """Links inside blocks of two chunks: group_key, own and other chunk, doc_id, value."""
+    """Links inside blocks of two chunks: group_key, own and other chunk, doc_id, value.
+
+    The number of tasks is fixed, because small blocks take long for their
+    size and adaptive execution would put too many of them into one task.
+    """
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (dealt.select(F.xxhash64("group_key", F.least("own", "with"), F.greatest("own", "with")).alias("block"),
                          "doc_id", "value")
-            .repartition("block").sortWithinPartitions("block", "doc_id")
+            .repartition(tasks, "block").sortWithinPartitions("block", "doc_id")
             .mapInArrow(partial(_stars, link=link), "a long, b long"))
 
 
