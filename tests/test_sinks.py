@@ -5,9 +5,13 @@ from __future__ import annotations
 import json
 import os
 import re
+import subprocess
+import sys
 import uuid
 from contextlib import redirect_stdout
 from io import StringIO
+from types import SimpleNamespace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +134,12 @@ def test_a_page_reads_only_its_ranges(spark, scratch):
     assert 1 <= len(scans) <= 3 and all("_range" in step.split("PartitionFilters")[1] for step in scans)
     with pytest.raises(ValueError):
         paging.page(rows, ["k"], -1)
+
+
+def test_workers_can_import_the_sinks_from_the_shipped_archive(scratch):
+    from tessera.session import ship_code_of
+    archives = []
+    ship_code_of(SimpleNamespace(sparkContext=SimpleNamespace(addPyFile=archives.append)), write_rows)
+    run = subprocess.run([sys.executable, "-c", "import tessera.sinks.remote as r; print(r.__file__)"], cwd=scratch,
+                         env=os.environ | {"PYTHONPATH": archives[0]}, capture_output=True, text=True)
+    assert archives[0] in run.stdout, run.stderr
