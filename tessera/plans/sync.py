@@ -328,12 +328,17 @@ class SyncRun:
             self.state.answers.append(write_rows(valid, self.open_writer), self.run_id, "publish")
 
     def published_records(self) -> DataFrame:
-        """The staged rows that user_vectors takes."""
-        accepted = self.user_vectors_outcome().accepted.select(
-            F.col("namespace").alias("_ns"), F.col("id").alias("_id")).hint("shuffle_hash")
-        records = self.records()
-        cond = (records["user_id"] == accepted["_ns"]) & (records["point_id"] == accepted["_id"])
-        return records.join(accepted, cond, "left_semi")
+        """The staged rows that user_vectors takes.
+
+        The few refused keys are taken out, so that the embeddings are only
+        shuffled if there are very many.
+        """
+        records, refused = self.records(), self.user_vectors_outcome().rejected
+        if refused.isEmpty():
+            return records
+        refused = refused.select(F.col("namespace").alias("_ns"), F.col("id").alias("_id")).distinct()
+        cond = records["user_id"].eqNullSafe(refused["_ns"]) & records["point_id"].eqNullSafe(refused["_id"])
+        return records.join(refused, cond, "left_anti")
 
     def published(self) -> DataFrame:
         """The user-vector rows this run wrote, in record layout."""

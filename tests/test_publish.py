@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +167,9 @@ def test_every_position_is_given_once_with_other_columns_kept(spark):
     pages = [paging.page(rows, ["id"], 100_000, i) for i in range(3)]
     assert [p.agg(F.min("id"), F.max("id"), F.count("*")).first()[:] for p in pages] == [
         (i * 100_000, i * 100_000 + 99_999, 100_000) for i in range(3)]
+
+
+def test_embeddings_are_not_shuffled_to_find_refused_rows(spark, small_folder):
+    with redirect_stdout(StringIO()) as text:
+        publish.run_once(spark, small_folder).published().explain()
+    assert "values#" in text.getvalue() and "Exchange" not in text.getvalue()
