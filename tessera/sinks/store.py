@@ -7,10 +7,12 @@ list of immutable data folders named in a small commit log:
   readers switch to it only after the commit row exists, so they never see
   a mix of old and new files, and the folder being read is never
   overwritten.
-* ``upsert`` deals the rows of a table that belongs to users into buckets by
-  a hash of the user, and writes only the buckets that the new rows fall
-  into.  One commit row switches all of them.  The number of buckets is the
-  session's number of shuffle partitions at the first upsert and stays.
+* ``upsert`` writes the new rows only, in buckets by a hash of their user, and
+  commits them with their keys' names.  Readers take the newest row of each
+  key, so many small upserts don't copy the table again and again.
+* ``rewrite`` replaces all rows of some buckets.  One commit row switches all
+  of them.  The number of buckets is the session's number of shuffle
+  partitions at the first upsert or rewrite and stays.
 * ``append`` writes the new rows to a folder named after the run and step,
   then commits it.  A retried write overwrites the same uncommitted folder,
   and a step whose commit exists is skipped, so no row is added twice.
@@ -47,11 +49,13 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("bucket_count", T.IntegerType(), True),
     T.StructField("rewritten", T.ArrayType(T.IntegerType()), True),
     T.StructField("emptied", T.ArrayType(T.IntegerType()), True),
+    T.StructField("merge_keys", T.ArrayType(T.StringType()), True),
 ])
 
 SNAPSHOT = "snapshot"
 APPEND = "append"
 BUCKETS = "buckets"
+MERGE = "merge"
 
 
 class CommitLog:
@@ -84,9 +88,12 @@ class CommitLog:
                 self._rows = []
         return self._rows
 
+    def next_seq(self) -> int:
+        return max((r["seq"] for r in self.rows()), default=-1) + 1
+
     def add(self, table_name: str, kind: str, path: str, run_id: str | None,
-            step: str | None, buckets: tuple = (None, None, None)) -> None:
-        seq = max((r["seq"] for r in self.rows()), default=-1) + 1
+            step: str | None, buckets: tuple = (None, None, None, None)) -> None:
+        seq = self.next_seq()
         row = (seq, table_name, kind, path, run_id, step,
                dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), *buckets)
         values = [F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, COMMIT_SCHEMA)]
@@ -142,16 +149,32 @@ class StateTable:
         commits = self._commits()
         snapshots = [i for i, r in enumerate(commits) if r["kind"] == SNAPSHOT]
         current = commits[snapshots[-1]:] if snapshots else commits
-        whole = [r["path"] for r in current if r["kind"] != BUCKETS]
+        whole = [r["path"] for r in current if r["kind"] in (SNAPSHOT, APPEND)]
         if not snapshots and self._seed_exists():
             whole.insert(0, self.seed)
         buckets: dict[int, str | None] = {}
         for r in current:
             if r["kind"] == BUCKETS:
                 buckets |= {b: f"{r['path']}/_bucket={b}" for b in r["rewritten"]} | dict.fromkeys(r["emptied"])
-        counts = {r["bucket_count"] for r in current if r["kind"] == BUCKETS}
+        counts = {r["bucket_count"] for r in current if r["kind"] in (BUCKETS, MERGE)}
         return whole, buckets, counts.pop() if counts else None
 
+    def _merges(self) -> tuple[dict[int, list[str]], list[str]]:
+        """Each bucket's folders of upserted rows since it was last written whole, and their keys."""
+        folders: dict[int, list[str]] = {}
+        keys: list[str] = []
+        for r in self._commits():
+            if r["kind"] == SNAPSHOT:
+                folders.clear()
+            elif r["kind"] == BUCKETS:
+                for b in (*r["rewritten"], *r["emptied"]):
+                    folders.pop(b, None)
+            elif r["kind"] == MERGE:
+                keys = list(r["merge_keys"])
+                for b in r["rewritten"]:
+                    folders.setdefault(b, []).append(f"{r['path']}/_bucket={b}")
+        return folders, keys
+
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(self.user_column), F.lit(count)).cast("int")
 
@@ -162,6 +185,21 @@ class StateTable:
 
     def read(self, only: Sequence[int] | None = None) -> DataFrame:
         """The current version, or its rows in the buckets ``only``."""
+        folders, keys = self._merges()
+        paths = [path for b, found in folders.items() if only is None or b in only for path in found]
+        rows = self._read_whole(only)
+        if not paths:
+            return rows
+        merged = self.spark.read.schema(T.StructType([*self.schema, T.StructField("_seq", T.LongType())])).parquet(*paths)
+        newest = merged.groupBy(*keys).agg(F.max("_seq").alias("_newest")).hint("shuffle_hash")
+        if len({path.rpartition("/")[0] for path in paths}) > 1:
+            latest = same_keys(merged, newest, keys) & (merged["_seq"] == newest["_newest"])
+            merged = merged.join(newest, latest, "left_semi")
+        return (rows.join(newest, same_keys(rows, newest, keys), "left_anti")
+                .unionByName(merged.drop("_seq")))
+
+    def _read_whole(self, only: Sequence[int] | None) -> DataFrame:
+        """What ``read`` returns, without the rows upserted since."""
         whole, buckets, count = self._layers()
         if count is None and only is None:
             return self._load(whole)
@@ -176,10 +214,6 @@ class StateTable:
     def bucket_count(self) -> int:
         return self._layers()[2] or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def touched_buckets(self, rows: DataFrame) -> list[int]:
-        """Buckets of the users in ``rows``: one number each, at most as many as there are buckets."""
-        return sorted(r[0] for r in rows.select(self._bucket(self.bucket_count())).distinct().collect())
-
     def completed(self, run_id: str, step: str) -> bool:
         return self.log.completed(run_id, f"{self.name}:{step}")
 
@@ -212,27 +246,34 @@ class StateTable:
         """Put ``rows`` in place of those with the same keys once per (run_id, step).
 
         Keys compare exactly, null equal to null, and hold the table's user
-        column.  Only the buckets of the users in ``rows`` are read and
-        written; without rows nothing is.
+        column; they are the same in every upsert of a table.  Only ``rows``
+        are written; without rows nothing is.
         """
-        touched = [] if self.completed(run_id, step) else self.touched_buckets(rows)
-        if not touched:
+        if self.completed(run_id, step):
             return False
-        old, new = self.read(touched), rows.select(*keys).hint("shuffle_hash")
-        return self.rewrite(old.join(new, same_keys(old, new, keys), "left_anti")
-                            .unionByName(rows.select(*self.schema.fieldNames())), touched, run_id, step)
+        count, folder = self.bucket_count(), self._folder(run_id, step)
+        filled = self._write_buckets(rows.select(*self.schema.fieldNames(), F.lit(self.log.next_seq()).cast("long").alias("_seq")),
+                                     count, folder)
+        if not filled:
+            return False
+        self.log.add(self.name, MERGE, folder, run_id, f"{self.name}:{step}", (count, filled, [], list(keys)))
+        return True
+
+    def _write_buckets(self, rows: DataFrame, count: int, folder: str) -> list[int]:
+        """Write ``rows`` to ``folder`` by bucket; return the buckets that have rows."""
+        dealt = rows.withColumn("_bucket", self._bucket(count))
+        # Rebalancing splits the bucket of a user with very many rows into several files.
+        dealt.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+        return sorted(r[0] for r in self.spark.read.schema("_bucket int").parquet(folder).distinct().collect())
 
     def rewrite(self, rows: DataFrame, buckets: Sequence[int], run_id: str, step: str) -> bool:
         """Make ``rows`` all there is in ``buckets`` once per (run_id, step); others stay as they are."""
         if self.completed(run_id, step):
             return False
         count, folder = self.bucket_count(), self._folder(run_id, step)
-        dealt = rows.select(*self.schema.fieldNames(), self._bucket(count).alias("_bucket"))
-        # Rebalancing splits the bucket of a user with very many rows into several files.
-        dealt.hint("rebalance", "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(folder)
-        filled = {r[0] for r in self.spark.read.schema("_bucket int").parquet(folder).distinct().collect()}
+        filled = self._write_buckets(rows.select(*self.schema.fieldNames()), count, folder)
         self.log.add(self.name, BUCKETS, folder, run_id, f"{self.name}:{step}",
-                     (count, sorted(filled), sorted(set(buckets) - filled)))
+                     (count, filled, sorted(set(buckets) - set(filled)), None))
         return True
 
     def written(self, run_id: str, step: str) -> DataFrame:

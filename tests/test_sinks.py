@@ -102,6 +102,24 @@ def test_an_upsert_for_one_user_writes_one_bucket(spark, small_folder, scratch):
     assert not table.upsert(everyone.limit(0), ["user_id", "item_id"], "d", "write")
 
 
+def test_an_upsert_writes_the_new_rows_only(spark, scratch):
+    table = StateTable(spark, scratch, "serving", schemas.SERVING, user_column="user_id")
+
+    def upsert(run: str, rows: list[tuple]) -> int:
+        table.upsert(spark.createDataFrame(rows, schemas.SERVING), ["user_id", "item_id"], run, "write")
+        return spark.read.parquet(f"{scratch}/serving/{run}-write").count()
+
+    assert upsert("a", [("u", f"i{n}", "old") for n in range(50)] + [("u", None, "old")]) == 51
+    assert upsert("b", [("u", "i1", "new"), ("u", None, "new")]) == 2
+    assert upsert("c", [("u", "i1", "newest")]) == 1
+    held = {("u", f"i{n}", "old") for n in range(50) if n != 1} | {("u", "i1", "newest"), ("u", None, "new")}
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(held, key=str)
+    table.rewrite(table.read(), range(table.bucket_count()), "d", "fold")
+    upsert("e", [("u", "i2", "new")])
+    held = held - {("u", "i2", "old")} | {("u", "i2", "new")}
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted(held, key=str)
+
+
 def plan_steps(rows) -> list[str]:
     """The steps of the plan with their inputs."""
     with redirect_stdout(StringIO()) as text:
