@@ -94,6 +94,13 @@ class StoredRanges:
     def total(self) -> int:
         return sum(size for _, size in self.sizes)
 
+    def in_pages(self, n: int) -> DataFrame:
+        """All rows with their ``page`` of ``n`` rows in key order, from 0 on."""
+        before = dict(zip((r for r, _ in self.sizes), accumulate((size for _, size in self.sizes), initial=0)))
+        starts = F.lit([before.get(r, 0) for r in range(max(before, default=0) + 1)])
+        place = F.row_number().over(Window.partitionBy("_range").orderBy(*ascending(self.keys))) - 1
+        return self.rows.withColumn("page", F.floor((place + starts[F.col("_range")]) / n).cast("long")).drop("_range")
+
     def page(self, n: int, index: int = 0) -> DataFrame:
         """Rows ``index*n + 1`` to ``index*n + n`` in key order.
 

@@ -41,10 +41,11 @@ from tessera.operators import interactions as ix
 from tessera.operators import vectors as vx
 from tessera.sinks import merge
 from tessera.sinks.remote import REJECTED, WRITTEN, RowWriter, write_rows
-from tessera.sinks.store import CommitLog, StateTable
+from tessera.sinks.store import CommitLog, StateTable, same_keys
 from tessera.sources.tables import read_table, table_path
 
-STEPS = ("stage", "user_vectors", "ledger", "serving", "report")
+SINKS = ("user_vectors", "ledger", "serving")
+STEPS = ("stage", *SINKS, "report")
 
 STAGED = T.StructType([
     T.StructField("run_ts", T.StringType()),
@@ -64,6 +65,9 @@ STAGED = T.StructType([
     T.StructField("keep", T.BooleanType()),
 ])
 
+# Staged rows of all pages of a paged sync; embeddings are added when user_vectors is written.
+STAGED_PAGES = T.StructType([*(f for f in STAGED if f.name != "values"), T.StructField("page", T.LongType())])
+
 REJECTS = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("stage", T.StringType()),
@@ -154,6 +158,10 @@ class SyncState:
     def staged(self) -> StateTable:
         return self.table("staged", STAGED)
 
+    @property
+    def staged_pages(self) -> StateTable:
+        return self.table("staged_pages", STAGED_PAGES)
+
     @property
     def rejects(self) -> StateTable:
         return self.table("rejects", REJECTS)
@@ -181,20 +189,29 @@ class SinkFaults:
     serving: DataFrame | None = None
 
 
-def stage_rows(pending: DataFrame, serving: DataFrame, item_vectors: DataFrame,
-               run_ts: dt.datetime) -> DataFrame:
-    """The attached rows of a run with their reject reason and keep flag."""
+def stage_keys(pending: DataFrame, serving: DataFrame, item_vectors: DataFrame,
+               run_ts: dt.datetime, within: tuple[str, ...] = ()) -> DataFrame:
+    """The attached rows of a run with their reject reason and keep flag, without embeddings.
+
+    Rows compete for a listing in their group of the columns ``within`` only.
+    """
     listed = vx.attach_listings(vx.drop_seen(pending, serving), item_vectors, extra_metadata=True)
     flagged = listed.withColumn("reason", vx.reject_reason())
     # Rejected rows do not compete in the per-listing dedup, nor gather in one group.
-    rejected = F.when(F.col("reason").isNotNull(), F.xxhash64("item_id", "point_id"))
+    rejected = F.struct(F.when(F.col("reason").isNotNull(), F.xxhash64("item_id", "point_id")), *within)
     ranked = flagged.withColumn(
         "keep", F.col("reason").isNull() & (vx.rank_within_listing(group_by=rejected) == 1))
-    staged = ranked.select(
+    return ranked.select(
         F.lit(iso_text_of(run_ts)).alias("run_ts"),
         "user_id", "item_id", "point_id", "interaction_type", "category_type", "listing_id",
         iso_text("created_at").alias("created_at"), iso_text("updated_at").alias("updated_at"),
-        "title", "brand", "price", "reason", "keep")
+        "title", "brand", "price", "reason", "keep", *within)
+
+
+def stage_rows(pending: DataFrame, serving: DataFrame, item_vectors: DataFrame,
+               run_ts: dt.datetime) -> DataFrame:
+    """The attached rows of a run with their reject reason and keep flag."""
+    staged = stage_keys(pending, serving, item_vectors, run_ts)
     return vx.attach_values(staged, item_vectors, F.col("keep")).select(*STAGED.fieldNames())
 
 
@@ -207,16 +224,16 @@ def user_vector_rows(records: DataFrame) -> DataFrame:
         null.alias("query_id"), null.alias("text"), null.alias("image_url"),
         null.alias("pin_id"), null.alias("image_location"), null.alias("category_type"))
     return records.select(F.col("user_id").alias("namespace"), F.col("point_id").alias("id"),
-                          "values", metadata.alias("metadata"))
+                          "values", metadata.alias("metadata"), *(["page"] if "page" in records.columns else []))
 
 
-def _without_users(rows: DataFrame, users: DataFrame, user_col: str = "user_id") -> DataFrame:
-    stopped = users.select(F.col("user_id").alias("_stopped")).distinct()
-    return rows.join(stopped, rows[user_col].eqNullSafe(stopped["_stopped"]), "left_anti")
+def _without_users(rows: DataFrame, users: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    stopped = users.select("user_id", *within).distinct()
+    return rows.join(stopped, same_keys(rows, stopped, ["user_id", *within]), "left_anti")
 
 
-def _per_user_count(rows: DataFrame, user_col: str, name: str) -> DataFrame:
-    return rows.groupBy(F.col(user_col).alias("user_id")).agg(F.count(F.lit(1)).alias(name))
+def _per_user_count(rows: DataFrame, user_col: str, name: str, within: tuple[str, ...] = ()) -> DataFrame:
+    return rows.groupBy(F.col(user_col).alias("user_id"), *within).agg(F.count(F.lit(1)).alias(name))
 
 
 @dataclass
@@ -225,12 +242,15 @@ class SyncRun:
 
     With ``open_writer`` serving rows go to a remote store instead of the
     serving table, which then only says which pairs are served already.
+    With ``within`` the run holds many pages, told apart by that column, and
+    a user whom a sink refuses is stopped in that page only.
     """
 
     state: SyncState
     run_id: str
     faults: SinkFaults = field(default_factory=SinkFaults)
     open_writer: Callable[[], RowWriter] | None = None
+    within: tuple[str, ...] = ()
     _outcomes: dict = field(default_factory=dict, init=False, repr=False)
     _released: bool = field(default=False, init=False, repr=False)
 
@@ -246,7 +266,8 @@ class SyncRun:
             self.state.refused.append(failed.select("user_id").distinct(), self.run_id, sink)
 
     def staged(self) -> DataFrame:
-        return self.state.staged.written(self.run_id, "stage")
+        table = self.state.staged_pages if self.within else self.state.staged
+        return table.written(self.run_id, "stage")
 
     def records(self) -> DataFrame:
         """The publishable rows of the run, one per (user, listing)."""
@@ -277,27 +298,27 @@ class SyncRun:
     def user_vectors_outcome(self) -> merge.Outcome:
         """Keys (namespace, id, item_id, listing_id) that user_vectors takes or refuses."""
         keys = self.records().select(F.col("user_id").alias("namespace"), F.col("point_id").alias("id"),
-                                     "item_id", "listing_id")
+                                     "item_id", "listing_id", *self.within)
         return self._remember("user_vectors", lambda: merge.check_user_vectors(
-            keys, self.failed_users("user_vectors")))
+            keys, self.failed_users("user_vectors"), self.within))
 
     def ledger_input(self) -> DataFrame:
-        stopped = self.user_vectors_outcome().rejected.select(F.col("namespace").alias("user_id"))
-        return _without_users(self.records(), stopped)
+        stopped = self.user_vectors_outcome().rejected.select(F.col("namespace").alias("user_id"), *self.within)
+        return _without_users(self.records(), stopped, self.within)
 
     def ledger_outcome(self) -> merge.Outcome:
         rows = self.ledger_input().select(
             F.col("point_id").alias("id"), F.col("run_ts").alias("created_at"), "user_id",
-            "item_id", F.lit(None).cast("string").alias("query_id"))
+            "item_id", F.lit(None).cast("string").alias("query_id"), *self.within)
         return self._remember("ledger", lambda: merge.check_ledger(rows, self.failed_users("ledger")))
 
     def serving_input(self) -> DataFrame:
-        return _without_users(self.ledger_input(), self.ledger_outcome().rejected)
+        return _without_users(self.ledger_input(), self.ledger_outcome().rejected, self.within)
 
     def serving_outcome(self) -> merge.Outcome:
-        rows = self.serving_input().select("user_id", "item_id", "point_id")
+        rows = self.serving_input().select("user_id", "item_id", "point_id", *self.within)
         return self._remember("serving", lambda: self._answered(
-            merge.check_serving(rows, self.failed_users("serving"))))
+            merge.check_serving(rows, self.failed_users("serving"), self.within)))
 
     def _answered(self, checked: merge.Outcome) -> merge.Outcome:
         """What the remote store, if there is one, took of the valid serving rows."""
@@ -327,6 +348,27 @@ class SyncRun:
             valid = merge.check_serving(rows, self.failed_users("serving")).accepted
             self.state.answers.append(write_rows(valid, self.open_writer), self.run_id, "publish")
 
+    def write_pages(self, item_vectors: DataFrame, pages: int) -> None:
+        """Write what each sink accepts of all pages, once; readers see a page when the sink's table shows it."""
+        state = self.state
+        if not state.user_vectors.completed(self.run_id, "publish"):
+            records = vx.attach_values(self.published_records(), item_vectors)
+            state.user_vectors.upsert(user_vector_rows(records), merge.VECTOR_KEYS, self.run_id, "publish", pages)
+        if not state.ledger.completed(self.run_id, "publish"):
+            state.ledger.append(self.ledger_outcome().accepted, self.run_id, "publish", pages)
+        if not state.serving.completed(self.run_id, "publish"):
+            state.serving.upsert(self.serving_outcome().accepted, merge.SERVING_KEYS, self.run_id, "publish", pages)
+
+    def report_pages(self) -> None:
+        """Write the rejects and the metrics of all pages, each page under a run id of its own."""
+        def named(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("run_id", F.concat(F.lit("page-"), "page"))
+
+        if not self.state.metrics.completed(self.run_id, "report"):
+            self.state.rejects.append(named(self.rejects()), self.run_id, "report")
+            times = self.staged().select("run_ts").limit(1)
+            self.state.metrics.append(named(self.metrics()).crossJoin(times), self.run_id, "report")
+
     def published_records(self) -> DataFrame:
         """The staged rows that user_vectors takes.
 
@@ -336,9 +378,8 @@ class SyncRun:
         records, refused = self.records(), self.user_vectors_outcome().rejected
         if refused.isEmpty():
             return records
-        refused = refused.select(F.col("namespace").alias("_ns"), F.col("id").alias("_id")).distinct()
-        cond = records["user_id"].eqNullSafe(refused["_ns"]) & records["point_id"].eqNullSafe(refused["_id"])
-        return records.join(refused, cond, "left_anti")
+        refused = refused.select(F.col("namespace").alias("user_id"), F.col("id").alias("point_id"), *self.within).distinct()
+        return records.join(refused, same_keys(records, refused, ["user_id", "point_id", *self.within]), "left_anti")
 
     def published(self) -> DataFrame:
         """The user-vector rows this run wrote, in record layout."""
@@ -364,10 +405,10 @@ class SyncRun:
 
     def attempted_users(self) -> DataFrame:
         """Users with at least one attached row, with their serving rows written."""
-        users = self.staged().select("user_id").distinct()
-        served = _per_user_count(self.serving_outcome().accepted, "user_id", "inserted")
-        return (users.join(served, users["user_id"].eqNullSafe(served["user_id"]), "left")
-                .select(users["user_id"],
+        users = self.staged().select("user_id", *self.within).distinct()
+        served = _per_user_count(self.serving_outcome().accepted, "user_id", "inserted", self.within)
+        return (users.join(served, same_keys(users, served, ["user_id", *self.within]), "left")
+                .select(*(users[name] for name in users.columns),
                         F.coalesce(served["inserted"], F.lit(0)).cast("bigint")
                         .alias("inserted")))
 
@@ -375,36 +416,36 @@ class SyncRun:
         """Rows dropped at staging or refused by a sink up to ``last``, with the reason."""
         found = (self.staged().where(F.col("reason").isNotNull())
                  .select(F.lit("stage").alias("stage"), "user_id", "item_id", "point_id",
-                         "listing_id", "reason"))
+                         "listing_id", "reason", *self.within))
         found = found.unionByName(self.user_vectors_outcome().rejected.select(
             F.lit("user_vectors").alias("stage"), F.col("namespace").alias("user_id"),
-            "item_id", F.col("id").alias("point_id"), "listing_id", "reason"))
+            "item_id", F.col("id").alias("point_id"), "listing_id", "reason", *self.within))
         if last == "user_vectors":
             return found
         found = found.unionByName(self.ledger_outcome().rejected.select(
             F.lit("ledger").alias("stage"), "user_id", "item_id", F.col("id").alias("point_id"),
-            F.lit(None).cast("string").alias("listing_id"), "reason"))
+            F.lit(None).cast("string").alias("listing_id"), "reason", *self.within))
         if last == "ledger":
             return found
         return found.unionByName(self.serving_outcome().rejected.select(
             F.lit("serving").alias("stage"), "user_id", "item_id", "point_id",
-            F.lit(None).cast("string").alias("listing_id"), "reason"))
+            F.lit(None).cast("string").alias("listing_id"), "reason", *self.within))
 
     def record_rejects(self, last: str) -> None:
         """Write the rejects of a run that ends after the sink ``last``."""
         self.state.rejects.append(_with_run(self.rejects(last), self.run_id), self.run_id, last)
 
     def metrics(self) -> DataFrame:
-        """One row: users attempted and succeeded, rows inserted, success rate."""
+        """One row, or one for each page: users attempted and succeeded, rows inserted, success rate."""
         attempted = self.attempted_users()
-        summary = attempted.agg(
+        summary = attempted.groupBy(*self.within).agg(
             F.count(F.lit(1)).alias("users_attempted"),
             F.count_if(F.col("inserted") > 0).cast("bigint").alias("users_succeeded"),
             F.coalesce(F.sum("inserted"), F.lit(0)).cast("bigint").alias("rows_inserted"))
         rate = F.coalesce(F.try_divide(F.col("users_succeeded").cast("double"),
                                        F.col("users_attempted").cast("double")), F.lit(0.0))
         return summary.select("users_attempted", "users_succeeded", "rows_inserted",
-                              rate.alias("success_rate"))
+                              rate.alias("success_rate"), *self.within)
 
 
 def _with_run(rows: DataFrame, run_id: str) -> DataFrame:
@@ -442,7 +483,7 @@ def sync_user_vectors_run(spark: SparkSession, inputs: SyncInputs, state: SyncSt
     if stop_after == "stage":
         return run
 
-    for sink in ("user_vectors", "ledger", "serving"):
+    for sink in SINKS:
         run.write(sink)
         if stop_after == sink:
             return run

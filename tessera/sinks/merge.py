@@ -7,6 +7,7 @@ can leave embeddings out and write them for the accepted keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,16 +41,18 @@ def _split(rows: DataFrame, reason: Column, columns: list[str]) -> Outcome:
                    tagged.where(F.col("reason").isNotNull()))
 
 
-def check_user_vectors(records: DataFrame, failed_users: DataFrame | None = None) -> Outcome:
+def check_user_vectors(records: DataFrame, failed_users: DataFrame | None = None, within: Sequence[str] = ()) -> Outcome:
     """Records for an upsert by (namespace, id).
 
     A key repeated among the records is an input error: every copy is
     rejected and the key keeps its old row.  ``failed_users`` lists users
-    whose write failed, rejecting all their rows.
+    whose write failed, rejecting all their rows.  Keys may repeat in
+    different groups of the columns ``within``.
     """
-    repeated = (records.groupBy(*VECTOR_KEYS).count().where(F.col("count") > 1)
-                .select(*VECTOR_KEYS, F.lit(True).alias("_repeated")).hint("shuffle_hash"))
-    marked = _mark_failures(records.join(repeated, VECTOR_KEYS, "left"), failed_users, "namespace")
+    keys = [*VECTOR_KEYS, *within]
+    repeated = (records.groupBy(*keys).count().where(F.col("count") > 1)
+                .select(*keys, F.lit(True).alias("_repeated")).hint("shuffle_hash"))
+    marked = _mark_failures(records.join(repeated, keys, "left"), failed_users, "namespace")
     reason = (F.when(F.col("namespace").isNull() | F.col("id").isNull(), "null_key")
               .when(F.col("_repeated"), "duplicate_key").when(F.col("_write_failed"), "write_failed"))
     return _split(marked, reason, records.columns)
@@ -61,12 +64,13 @@ def check_ledger(rows: DataFrame, failed_users: DataFrame | None = None) -> Outc
                   rows.columns)
 
 
-def check_serving(rows: DataFrame, failed_users: DataFrame | None = None) -> Outcome:
+def check_serving(rows: DataFrame, failed_users: DataFrame | None = None, within: Sequence[str] = ()) -> Outcome:
     """Rows for an upsert by (user_id, item_id).
 
     Rows with a null user, a null or empty item or a null point are
     rejected.  When valid rows repeat a key, the smallest point id is written
-    and the rest are rejected as duplicates.
+    and the rest are rejected as duplicates.  Keys may repeat in different
+    groups of the columns ``within``.
     """
     item = F.col("item_id")
     reason = (F.when(F.col("user_id").isNull(), "null_user")
@@ -74,6 +78,6 @@ def check_serving(rows: DataFrame, failed_users: DataFrame | None = None) -> Out
               .when(F.col("point_id").isNull(), "null_point_id").when(F.col("_write_failed"), "write_failed"))
     checked = _mark_failures(rows, failed_users, "user_id").withColumn("_reason", reason)
     # Invalid rows don't compete for a key.
-    per_key = Window.partitionBy(*SERVING_KEYS, F.when(F.col("_reason").isNotNull(), F.xxhash64("point_id"))).orderBy("point_id")
+    per_key = Window.partitionBy(*SERVING_KEYS, *within, F.when(F.col("_reason").isNotNull(), F.xxhash64("point_id"))).orderBy("point_id")
     ranked = checked.withColumn("_rank", F.row_number().over(per_key))
     return _split(ranked, F.coalesce("_reason", F.when(F.col("_rank") > 1, "duplicate_key")), rows.columns)

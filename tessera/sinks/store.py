@@ -16,6 +16,9 @@ list of immutable data folders named in a small commit log:
 * ``append`` writes the new rows to a folder named after the run and step,
   then commits it.  A retried write overwrites the same uncommitted folder,
   and a step whose commit exists is skipped, so no row is added twice.
+* ``upsert`` and ``append`` also take many pages at once.  Readers see no
+  row of them until ``show`` publishes its page, which writes an empty file
+  and runs no Spark job.
 
 A table may start from a seed: an existing Parquet table (for example the
 state written by another system) that counts as version 0 without being
@@ -50,6 +53,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("rewritten", T.ArrayType(T.IntegerType()), True),
     T.StructField("emptied", T.ArrayType(T.IntegerType()), True),
     T.StructField("merge_keys", T.ArrayType(T.StringType()), True),
+    T.StructField("pages", T.LongType(), True),
 ])
 
 SNAPSHOT = "snapshot"
@@ -70,6 +74,7 @@ class CommitLog:
         self.root = root.rstrip("/")
         self._rows: list[Row] | None = None
         self.seed_found: dict[str, bool] = {}
+        self._shown: dict[str, int] = {}
 
     @property
     def path(self) -> str:
@@ -92,10 +97,11 @@ class CommitLog:
         return max((r["seq"] for r in self.rows()), default=-1) + 1
 
     def add(self, table_name: str, kind: str, path: str, run_id: str | None,
-            step: str | None, buckets: tuple = (None, None, None, None)) -> None:
-        seq = self.next_seq()
+            step: str | None, buckets: tuple = (None, None, None, None), pages: int | None = None) -> None:
+        # Each page has a number of its own; the row holds the last one.
+        seq = self.next_seq() + (pages or 1) - 1
         row = (seq, table_name, kind, path, run_id, step,
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), *buckets)
+               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), *buckets, pages)
         values = [F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, COMMIT_SCHEMA)]
         self.spark.range(1, numPartitions=1).select(*values).write.mode("append").parquet(self.path)
         # This object is the root's only writer, so its cached view stays
@@ -105,6 +111,24 @@ class CommitLog:
     def completed(self, run_id: str, step: str) -> bool:
         return any(r["run_id"] == run_id and r["step"] == step for r in self.rows())
 
+    def _marks(self, folder: str, name: str = ""):
+        """Hadoop's file system and path of the marks of published pages, or of one of them."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_shown/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def shown(self, folder: str) -> int:
+        """How many pages of ``folder`` are published; they are the first ones."""
+        if folder not in self._shown:
+            files, marks = self._marks(folder)
+            self._shown[folder] = len(files.listStatus(marks)) if files.exists(marks) else 0
+        return self._shown[folder]
+
+    def show(self, folder: str) -> None:
+        """Publish the next page of ``folder``."""
+        files, mark = self._marks(folder, str(self.shown(folder)))
+        files.createNewFile(mark)
+        self._shown[folder] += 1
+
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition on equal keys, null equal to null."""
@@ -178,10 +202,23 @@ class StateTable:
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(self.user_column), F.lit(count)).cast("int")
 
+    def _hidden(self) -> dict[str, tuple[int, int]]:
+        """Folders with unpublished pages, and the first and last number of those."""
+        paged = [(r, self.log.shown(r["path"])) for r in self._commits() if r["pages"]]
+        return {r["path"]: (r["seq"] - r["pages"] + 1 + shown, r["seq"]) for r, shown in paged if shown < r["pages"]}
+
+    def _load_numbered(self, paths: list[str]) -> DataFrame:
+        """Published rows of ``paths`` with the number of their commit or page."""
+        rows = self.spark.read.schema(T.StructType([*self.schema, T.StructField("_seq", T.LongType())])).parquet(*paths)
+        for first, last in self._hidden().values():
+            rows = rows.where(~F.col("_seq").between(first, last))
+        return rows
+
     def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        partly = [path for path in paths if path in self._hidden()]
+        whole = [path for path in paths if path not in partly]
+        rows = self.spark.read.schema(self.schema).parquet(*whole) if whole else empty_frame(self.spark, self.schema)
+        return rows.unionByName(self._load_numbered(partly).drop("_seq")) if partly else rows
 
     def read(self, only: Sequence[int] | None = None) -> DataFrame:
         """The current version, or its rows in the buckets ``only``."""
@@ -190,9 +227,9 @@ class StateTable:
         rows = self._read_whole(only)
         if not paths:
             return rows
-        merged = self.spark.read.schema(T.StructType([*self.schema, T.StructField("_seq", T.LongType())])).parquet(*paths)
+        merged = self._load_numbered(paths)
         newest = merged.groupBy(*keys).agg(F.max("_seq").alias("_newest")).hint("shuffle_hash")
-        if len({path.rpartition("/")[0] for path in paths}) > 1:
+        if len({path.rpartition("/")[0] for path in paths}) > 1 or any(r["pages"] for r in self._commits()):
             latest = same_keys(merged, newest, keys) & (merged["_seq"] == newest["_newest"])
             merged = merged.join(newest, latest, "left_semi")
         return (rows.join(newest, same_keys(rows, newest, keys), "left_anti")
@@ -220,13 +257,23 @@ class StateTable:
     def _folder(self, run_id: str, step: str) -> str:
         return f"{self.root}/{self.name}/{run_id}-{step}"
 
-    def append(self, rows: DataFrame, run_id: str, step: str) -> bool:
-        """Add ``rows`` once per (run_id, step); False when already committed."""
+    def _numbered(self, rows: DataFrame, pages: int | None) -> DataFrame:
+        """The table's columns of ``rows`` with the number of the next commit, or of each row's ``page`` in it."""
+        number = F.lit(self.log.next_seq()).cast("long")
+        return rows.select(*self.schema.fieldNames(), (number + F.col("page") if pages else number).alias("_seq"))
+
+    def append(self, rows: DataFrame, run_id: str, step: str, pages: int | None = None) -> bool:
+        """Add ``rows`` once per (run_id, step); False when already committed.
+
+        With a number of ``pages``, rows have a ``page`` from 0 on and stay
+        unseen until ``show`` publishes it.
+        """
         if self.completed(run_id, step):
             return False
         folder = self._folder(run_id, step)
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(folder)
-        self.log.add(self.name, APPEND, folder, run_id, f"{self.name}:{step}")
+        rows = self._numbered(rows, pages) if pages else rows.select(*self.schema.fieldNames())
+        rows.write.mode("overwrite").parquet(folder)
+        self.log.add(self.name, APPEND, folder, run_id, f"{self.name}:{step}", pages=pages)
         return True
 
     def replace(self, rows: DataFrame, run_id: str, step: str) -> bool:
@@ -242,23 +289,44 @@ class StateTable:
         self.log.add(self.name, SNAPSHOT, folder, run_id, f"{self.name}:{step}")
         return True
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], run_id: str, step: str) -> bool:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], run_id: str, step: str, pages: int | None = None) -> bool:
         """Put ``rows`` in place of those with the same keys once per (run_id, step).
 
         Keys compare exactly, null equal to null, and hold the table's user
         column; they are the same in every upsert of a table.  Only ``rows``
-        are written; without rows nothing is.
+        are written; without rows nothing is.  ``pages`` is as in ``append``.
         """
         if self.completed(run_id, step):
             return False
         count, folder = self.bucket_count(), self._folder(run_id, step)
-        filled = self._write_buckets(rows.select(*self.schema.fieldNames(), F.lit(self.log.next_seq()).cast("long").alias("_seq")),
-                                     count, folder)
+        filled = self._write_buckets(self._numbered(rows, pages), count, folder)
         if not filled:
             return False
-        self.log.add(self.name, MERGE, folder, run_id, f"{self.name}:{step}", (count, filled, [], list(keys)))
+        self.log.add(self.name, MERGE, folder, run_id, f"{self.name}:{step}", (count, filled, [], list(keys)), pages)
         return True
 
+    def _paged(self, run_id: str, step: str) -> Row | None:
+        return next((r for r in self._commits() if r["run_id"] == run_id and r["step"] == f"{self.name}:{step}"), None)
+
+    def pages_shown(self, run_id: str, step: str) -> int:
+        """How many pages of one (run_id, step) are published."""
+        found = self._paged(run_id, step)
+        return self.log.shown(found["path"]) if found else 0
+
+    def show(self, run_id: str, step: str, page: int) -> None:
+        """Publish ``page`` of one (run_id, step), after the pages before it; once."""
+        found = self._paged(run_id, step)
+        if found and page == self.log.shown(found["path"]):
+            self.log.show(found["path"])
+
+    def pages_written(self, run_id: str, step: str) -> DataFrame:
+        """The rows in the published pages of one (run_id, step), with their ``page``."""
+        found = self._paged(run_id, step)
+        if not found:
+            return empty_frame(self.spark, T.StructType([*self.schema, T.StructField("page", T.LongType())]))
+        first = found["seq"] - found["pages"] + 1
+        return self._load_numbered([found["path"]]).select(*self.schema.fieldNames(), (F.col("_seq") - first).alias("page"))
+
     def _write_buckets(self, rows: DataFrame, count: int, folder: str) -> list[int]:
         """Write ``rows`` to ``folder`` by bucket; return the buckets that have rows."""
         dealt = rows.withColumn("_bucket", self._bucket(count))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from tessera.plans import publish
 from tessera.plans.items import DEFAULT_RUN_TS
-from tessera.plans.sync import SinkFaults, SyncInputs, sync_user_vectors_run
+from tessera.plans.sync import SinkFaults, SyncInputs, SyncState, sync_user_vectors_run
 
 CASES = [
     ("sync_user_vectors", publish.sync_user_vectors, publish.SYNC_USER_VECTORS_SQL),
@@ -24,6 +24,7 @@ CASES = [
      publish.BOOTSTRAP_USER_VECTORS_SQL),
     ("sync_until_fixpoint", publish.sync_until_fixpoint, publish.SYNC_UNTIL_FIXPOINT_SQL),
     ("paged_sync", publish.paged_sync, publish.PAGED_SYNC_SQL),
+    ("resume_paged_sync", publish.resume_paged_sync, publish.RESUME_PAGED_SYNC_SQL),
     ("upsert_user_vectors", publish.upsert_user_vectors, publish.UPSERT_USER_VECTORS_SQL),
     ("append_ledger", publish.append_ledger, publish.APPEND_LEDGER_SQL),
     ("upsert_serving", publish.upsert_serving, publish.UPSERT_SERVING_SQL),
@@ -158,6 +159,22 @@ def test_idle_run_writes_no_state_table_but_its_metrics(spark, small_folder):
     assert (row["users_attempted"], row["rows_inserted"], row["success_rate"]) == (0, 0, 0.0)
 
 
+def test_pages_are_published_in_order_and_need_no_jobs_of_their_own(spark, small_folder):
+    state = publish.fresh_state(spark, small_folder, "pages")
+    seeded = {sink: getattr(state, sink).read().count() for sink in ("ledger", "serving")}
+    publish.sync_pages(spark, SyncInputs.in_folder(small_folder), state, 7, stop=(2, "ledger"))
+    written = {sink: getattr(state, sink).pages_written("pages", "publish") for sink in ("user_vectors", "ledger", "serving")}
+    assert {sink: rows.agg({"page": "max"}).first()[0] for sink, rows in written.items()} == {
+        "user_vectors": 2, "ledger": 2, "serving": 1}
+    for sink, before in seeded.items():
+        assert getattr(state, sink).read().count() == before + written[sink].count()
+    again = SyncState(spark, state.root, state.seeds)
+    found = publish.paged_sync(spark, small_folder, 7, again)
+    assert_same(found, small_folder, publish.PAGED_SYNC_TEMPLATE.format(size=7))
+    assert again.ledger.read().count() == seeded["ledger"] + found.count()
+    assert again.metrics.read().count() > 3 and len(again.log.rows()) < 10
+
+
 def test_every_position_is_given_once_with_other_columns_kept(spark):
     from tessera.operators import paging
     rows = spark.range(300_000).withColumn("other", F.xxhash64("id"))
