@@ -117,7 +117,7 @@ class StoredRanges:
             place = F.row_number().over(Window.partitionBy("_range").orderBy(*ascending(self.keys)))
             numbered = self.rows.where(F.col("_range") == number).withColumn("_place", place + F.lit(start))
             found = found.unionByName(numbered.where(f"_place > {first} and _place <= {last}").drop("_place"))
-        return found.drop("_range")
+        return found.drop("_range").orderBy(*ascending(self.keys))
 
 
 def store_ranges(df: DataFrame, keys: Sequence[str], path: str, partitions: int | None = None) -> StoredRanges:

@@ -18,7 +18,8 @@ list of immutable data folders named in a small commit log:
   and a step whose commit exists is skipped, so no row is added twice.
 * ``upsert`` and ``append`` also take many pages at once.  Readers see no
   row of them until ``show`` publishes its page, which writes an empty file
-  and runs no Spark job.
+  and runs no Spark job.  So many rows are not dealt into buckets, which would
+  shuffle them once more.
 
 A table may start from a seed: an existing Parquet table (for example the
 state written by another system) that counts as version 0 without being
@@ -183,21 +184,31 @@ class StateTable:
         counts = {r["bucket_count"] for r in current if r["kind"] in (BUCKETS, MERGE)}
         return whole, buckets, counts.pop() if counts else None
 
-    def _merges(self) -> tuple[dict[int, list[str]], list[str]]:
-        """Each bucket's folders of upserted rows since it was last written whole, and their keys."""
+    def _merges(self) -> tuple[dict[int, list[str]], dict[str, set[int]], list[str]]:
+        """Where upserted rows lie, and their keys.
+
+        First each bucket's folders since it was last written whole, then the
+        folders without buckets, with the buckets written whole since.
+        """
         folders: dict[int, list[str]] = {}
+        mixed: dict[str, set[int]] = {}
         keys: list[str] = []
         for r in self._commits():
             if r["kind"] == SNAPSHOT:
                 folders.clear()
+                mixed.clear()
             elif r["kind"] == BUCKETS:
                 for b in (*r["rewritten"], *r["emptied"]):
                     folders.pop(b, None)
+                    for replaced in mixed.values():
+                        replaced.add(b)
             elif r["kind"] == MERGE:
                 keys = list(r["merge_keys"])
+                if r["pages"]:
+                    mixed[r["path"]] = set()
                 for b in r["rewritten"]:
                     folders.setdefault(b, []).append(f"{r['path']}/_bucket={b}")
-        return folders, keys
+        return folders, mixed, keys
 
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(self.user_column), F.lit(count)).cast("int")
@@ -222,14 +233,19 @@ class StateTable:
 
     def read(self, only: Sequence[int] | None = None) -> DataFrame:
         """The current version, or its rows in the buckets ``only``."""
-        folders, keys = self._merges()
+        folders, mixed, keys = self._merges()
         paths = [path for b, found in folders.items() if only is None or b in only for path in found]
         rows = self._read_whole(only)
-        if not paths:
+        if not paths and not mixed:
             return rows
-        merged = self._load_numbered(paths)
+        parts = [self._load_numbered(paths)] if paths else []
+        for path, replaced in mixed.items():
+            part, bucket = self._load_numbered([path]), self._bucket(self.bucket_count())
+            part = part.where(~bucket.isin(sorted(replaced))) if replaced else part
+            parts.append(part if only is None else part.where(bucket.isin(list(only))))
+        merged = reduce(DataFrame.unionByName, parts)
         newest = merged.groupBy(*keys).agg(F.max("_seq").alias("_newest")).hint("shuffle_hash")
-        if len({path.rpartition("/")[0] for path in paths}) > 1 or any(r["pages"] for r in self._commits()):
+        if len({path.rpartition("/")[0] for path in paths}) > 1 or mixed:
             latest = same_keys(merged, newest, keys) & (merged["_seq"] == newest["_newest"])
             merged = merged.join(newest, latest, "left_semi")
         return (rows.join(newest, same_keys(rows, newest, keys), "left_anti")
@@ -299,10 +315,14 @@ class StateTable:
         if self.completed(run_id, step):
             return False
         count, folder = self.bucket_count(), self._folder(run_id, step)
-        filled = self._write_buckets(self._numbered(rows, pages), count, folder)
+        if pages:
+            self._numbered(rows, pages).write.mode("overwrite").parquet(folder)
+            self.log.add(self.name, MERGE, folder, run_id, f"{self.name}:{step}", (count, [], [], list(keys)), pages)
+            return True
+        filled = self._write_buckets(self._numbered(rows, None), count, folder)
         if not filled:
             return False
-        self.log.add(self.name, MERGE, folder, run_id, f"{self.name}:{step}", (count, filled, [], list(keys)), pages)
+        self.log.add(self.name, MERGE, folder, run_id, f"{self.name}:{step}", (count, filled, [], list(keys)))
         return True
 
     def _paged(self, run_id: str, step: str) -> Row | None:

@@ -120,6 +120,23 @@ def test_an_upsert_writes_the_new_rows_only(spark, scratch):
     assert sorted(map(tuple, table.read().collect()), key=str) == sorted(held, key=str)
 
 
+def test_upserted_pages_are_seen_when_shown_and_need_no_shuffle(spark, scratch):
+    keys = ["user_id", "item_id"]
+    table = StateTable(spark, scratch, "serving", schemas.SERVING, user_column="user_id")
+    table.upsert(spark.createDataFrame([("u", "a", "old"), ("v", "a", "old")], schemas.SERVING), keys, "a", "write")
+    rows = spark.createDataFrame([("u", "a", "p0", 0), ("u", "a", "p1", 1), ("w", "b", "p2", 2)],
+                                 "user_id string, item_id string, point_id string, page long").coalesce(1)
+    table.upsert(rows, keys, "b", "write", pages=3)
+    assert not [name for name in os.listdir(f"{scratch}/serving/b-write") if name.startswith("_bucket=")]
+    for page, expected in enumerate([["old", "old"], ["old", "p0"], ["old", "p1"], ["old", "p1", "p2"]]):
+        assert sorted(r.point_id for r in table.read().collect()) == expected
+        table.show("b", "write", page)
+    bucket = table.read().where("user_id = 'w'").select(table._bucket(table.bucket_count())).first()[0]
+    assert {r.user_id for r in table.read([bucket]).collect()} >= {"w"}
+    table.rewrite(table.read([bucket]).where("user_id <> 'w'"), [bucket], "c", "fold")
+    assert {(r.user_id, r.point_id) for r in table.read().collect()} == {("u", "p1"), ("v", "old")}
+
+
 def plan_steps(rows) -> list[str]:
     """The steps of the plan with their inputs."""
     with redirect_stdout(StringIO()) as text:
