@@ -110,14 +110,15 @@ def keep_first_per_listing(rows: DataFrame) -> DataFrame:
                        "listing_id").select(*rows.columns)
 
 
-def rank_within_listing(group_by: Column | None = None) -> Column:
+def rank_within_listing(group_by: Column | None = None, copies_together: bool = False) -> Column:
     """Position of a row in its (user, listing) group in keep order.
 
     ``group_by`` splits groups further, e.g. so that rejected rows do not
-    compete with publishable ones.
+    compete with publishable ones.  With ``copies_together`` rows of the same
+    point and item have the same position.
     """
     keys = [F.col("user_id"), F.col("listing_id")] + ([group_by] if group_by is not None else [])
-    return F.row_number().over(
+    return (F.dense_rank() if copies_together else F.row_number()).over(
         Window.partitionBy(*keys)
         .orderBy(F.col("point_id").asc_nulls_last(), F.col("item_id").asc_nulls_last()))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import queries as qx
 from tessera.plans.items import DEFAULT_RUN_TS
@@ -33,16 +32,11 @@ def stream_pending_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sync_user_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The sync run on each micro-batch of the streaming logs; the rows published.
-
-    Published rows are the staged ones that a run recorded in the ledger.
-    """
+    """The sync run on each micro-batch of the streaming logs; the rows published and recorded in the ledger."""
     state = fresh_state(spark, folder, "stream-sync")
     query = streaming.sync_stream(spark, SyncInputs.in_folder(folder), state,
                                   run_ts=DEFAULT_RUN_TS)
     query.awaitTermination()
-    recorded = state.ledger.read().select("user_id", "item_id", F.col("id").alias("point_id"))
-    published = (state.staged.read().where(F.col("keep"))
-                 .join(recorded, ["user_id", "item_id", "point_id"], "left_semi"))
-    return published.select(F.col("user_id").alias("namespace"), F.col("point_id").alias("id"),
-                         "item_id", "listing_id", "values", "created_at", "updated_at")
+    return streaming.published_by_stream(state).select(
+        "namespace", "id", "metadata.item_id", "metadata.listing_id", "values", "metadata.created_at",
+        "metadata.updated_at")

@@ -190,17 +190,25 @@ class SinkFaults:
 
 
 def stage_keys(pending: DataFrame, serving: DataFrame, item_vectors: DataFrame,
-               run_ts: dt.datetime, within: tuple[str, ...] = ()) -> DataFrame:
+               run_ts: dt.datetime, within: tuple[str, ...] = (), repeated: bool = False) -> DataFrame:
     """The attached rows of a run with their reject reason and keep flag, without embeddings.
 
     Rows compete for a listing in their group of the columns ``within`` only.
+    With ``repeated`` all publishable rows are kept, each with the ``page``
+    that says how many runs on the same rows come before the one that keeps it.
     """
     listed = vx.attach_listings(vx.drop_seen(pending, serving), item_vectors, extra_metadata=True)
     flagged = listed.withColumn("reason", vx.reject_reason())
     # Rejected rows do not compete in the per-listing dedup, nor gather in one group.
     rejected = F.struct(F.when(F.col("reason").isNotNull(), F.xxhash64("item_id", "point_id")), *within)
-    ranked = flagged.withColumn(
-        "keep", F.col("reason").isNull() & (vx.rank_within_listing(group_by=rejected) == 1))
+    valid = F.col("reason").isNull()
+    if repeated:
+        # Copies of a vector stay in one page, where their key is refused as repeated.
+        place = vx.rank_within_listing(group_by=rejected, copies_together=True)
+        ranked = flagged.withColumn("page", F.when(valid, place - 1).otherwise(0).cast("long")).withColumn("keep", valid)
+        within = (*within, "page")
+    else:
+        ranked = flagged.withColumn("keep", valid & (vx.rank_within_listing(group_by=rejected) == 1))
     return ranked.select(
         F.lit(iso_text_of(run_ts)).alias("run_ts"),
         "user_id", "item_id", "point_id", "interaction_type", "category_type", "listing_id",
@@ -227,7 +235,11 @@ def user_vector_rows(records: DataFrame) -> DataFrame:
                           "values", metadata.alias("metadata"), *(["page"] if "page" in records.columns else []))
 
 
-def _without_users(rows: DataFrame, users: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+def _without_users(rows: DataFrame, users: DataFrame, within: tuple[str, ...] = (), later_too: bool = False) -> DataFrame:
+    """``rows`` without those of ``users``, in the same page and, with ``later_too``, in the pages after it."""
+    if later_too:
+        stopped = users.groupBy("user_id").agg(F.min("page").alias("_first"))
+        return rows.join(stopped, same_keys(rows, stopped, ["user_id"]) & (rows["page"] >= stopped["_first"]), "left_anti")
     stopped = users.select("user_id", *within).distinct()
     return rows.join(stopped, same_keys(rows, stopped, ["user_id", *within]), "left_anti")
 
@@ -243,7 +255,9 @@ class SyncRun:
     With ``open_writer`` serving rows go to a remote store instead of the
     serving table, which then only says which pairs are served already.
     With ``within`` the run holds many pages, told apart by that column, and
-    a user whom a sink refuses is stopped in that page only.
+    a user whom a sink refuses is stopped in that page only.  If the pages are
+    ``repeated`` runs on the same rows, the user is stopped in later ones too,
+    because each of them would meet the refused rows again.
     """
 
     state: SyncState
@@ -251,6 +265,7 @@ class SyncRun:
     faults: SinkFaults = field(default_factory=SinkFaults)
     open_writer: Callable[[], RowWriter] | None = None
     within: tuple[str, ...] = ()
+    repeated: bool = False
     _outcomes: dict = field(default_factory=dict, init=False, repr=False)
     _released: bool = field(default=False, init=False, repr=False)
 
@@ -304,7 +319,7 @@ class SyncRun:
 
     def ledger_input(self) -> DataFrame:
         stopped = self.user_vectors_outcome().rejected.select(F.col("namespace").alias("user_id"), *self.within)
-        return _without_users(self.records(), stopped, self.within)
+        return _without_users(self.records(), stopped, self.within, self.repeated)
 
     def ledger_outcome(self) -> merge.Outcome:
         rows = self.ledger_input().select(
@@ -313,7 +328,7 @@ class SyncRun:
         return self._remember("ledger", lambda: merge.check_ledger(rows, self.failed_users("ledger")))
 
     def serving_input(self) -> DataFrame:
-        return _without_users(self.ledger_input(), self.ledger_outcome().rejected, self.within)
+        return _without_users(self.ledger_input(), self.ledger_outcome().rejected, self.within, self.repeated)
 
     def serving_outcome(self) -> merge.Outcome:
         rows = self.serving_input().select("user_id", "item_id", "point_id", *self.within)
@@ -359,10 +374,10 @@ class SyncRun:
         if not state.serving.completed(self.run_id, "publish"):
             state.serving.upsert(self.serving_outcome().accepted, merge.SERVING_KEYS, self.run_id, "publish", pages)
 
-    def report_pages(self) -> None:
-        """Write the rejects and the metrics of all pages, each page under a run id of its own."""
+    def report_pages(self, prefix: str = "page-") -> None:
+        """Write the rejects and the metrics of all pages, each under a run id of ``prefix`` and its number."""
         def named(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("run_id", F.concat(F.lit("page-"), "page"))
+            return rows.withColumn("run_id", F.concat(F.lit(prefix), "page"))
 
         if not self.state.metrics.completed(self.run_id, "report"):
             self.state.rejects.append(named(self.rejects()), self.run_id, "report")
@@ -379,6 +394,8 @@ class SyncRun:
         if refused.isEmpty():
             return records
         refused = refused.select(F.col("namespace").alias("user_id"), F.col("id").alias("point_id"), *self.within).distinct()
+        if self.repeated:
+            records = _without_users(records, refused.withColumn("page", F.col("page") + 1), later_too=True)
         return records.join(refused, same_keys(records, refused, ["user_id", "point_id", *self.within]), "left_anti")
 
     def published(self) -> DataFrame:
@@ -497,3 +514,29 @@ def sync_user_vectors_run(spark: SparkSession, inputs: SyncInputs, state: SyncSt
                              .select(*METRICS.fieldNames()), run_id, "report")
     run.release()
     return run
+
+
+def sync_repeatedly(spark: SparkSession, inputs: SyncInputs, state: SyncState, pending: DataFrame,
+                    run_id: str, run_ts: dt.datetime | None = None) -> SyncRun:
+    """Sync ``pending`` as runs repeated until one records nothing would, and return the handle.
+
+    What each run would keep is known from the start: the next row of every
+    (user, listing) group.  So all rows are staged and written once, unseen,
+    each with its run as ``page``, and the pages are then published to the
+    sinks one after another.  Calling again with the same ``run_id`` finishes
+    a call that stopped.
+    """
+    run, vectors = SyncRun(state, run_id, within=("page",), repeated=True), inputs.read(spark, "item_vectors")
+    if not state.staged_pages.completed(run_id, "stage"):
+        rows = stage_keys(pending, state.serving.read(), vectors, run_ts or utc_now(), repeated=True)
+        state.staged_pages.append(rows, run_id, "stage")
+    last = run.staged().agg(F.max("page")).first()[0]
+    if last is None:
+        return run
+    run.write_pages(vectors, last + 1)
+    for page in range(last + 1):
+        for sink in SINKS:
+            getattr(state, sink).show(run_id, "publish", page)
+    run.report_pages(f"{run_id}-page-")
+    run.release()
+    return run

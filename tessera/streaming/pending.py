@@ -14,7 +14,7 @@ restarted query resume where it stopped.
 from __future__ import annotations
 
 import datetime as dt
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tessera import schemas
 from tessera.operators import interactions as ix
 from tessera.operators import queries as qx
-from tessera.plans.sync import SyncInputs, SyncState, sync_user_vectors_run
+from tessera.plans.sync import SyncInputs, SyncState, sync_repeatedly
 from tessera.sinks.store import StateTable
 from tessera.sources.tables import read_table
 
@@ -144,6 +144,8 @@ def keep_pending_queries(spark: SparkSession, search_location: str, ledger: Data
     return query, table
 
 
+BATCH = "batch-"
+
 WAITING = T.StructType([T.StructField(c, T.StringType())
                         for c in ("user_id", "item_id", "point_id", "interaction_type")])
 
@@ -154,11 +156,12 @@ def sync_stream(spark: SparkSession, inputs: SyncInputs, state: SyncState,
     """Run the user-vector sync on each micro-batch of the streaming logs.
 
     The best interaction of every pair that the ledger lacks waits in the
-    state table ``waiting``.  Each batch adds its rows there and then runs
-    the sync until a run records nothing more, so rows held back by the
-    per-listing dedup, refused by a sink or still without a vector are tried
-    again.  Runs are named after the batch, so a batch replayed after a
-    failure finishes its own runs instead of starting others.
+    state table ``waiting``.  Each batch adds its rows there and then syncs
+    all that wait until nothing more can be recorded, so rows held back by the
+    per-listing dedup are written too, and those refused by a sink or still
+    without a vector are tried again with the next batch.  The run is named
+    after the batch, so a batch replayed after a failure finishes its own run
+    instead of starting another.
     """
     candidates = _tagged_logs(
         read_stream(spark, inputs.click_out, schemas.INTERACTION_LOG, max_files_per_trigger),
@@ -168,20 +171,31 @@ def sync_stream(spark: SparkSession, inputs: SyncInputs, state: SyncState,
     waiting = state.table("waiting", WAITING)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        if not waiting.completed(f"batch-{batch_id}", "collect"):
+        run_id = f"{BATCH}{batch_id}"
+        replayed = waiting.completed(run_id, "collect")
+        if not replayed:
             rows = waiting.read().unionByName(batch)
-            waiting.replace(ix.unprocessed_pairs(rows, state.ledger.read()),
-                            f"batch-{batch_id}", "collect")
-        for attempt in count(1):
-            run_id = f"batch-{batch_id}-{attempt}"
-            pending = ix.with_smallest_category(
-                ix.unprocessed_pairs(waiting.read(), state.ledger.read()), catalog)
-            sync_user_vectors_run(spark, inputs, state, run_ts=run_ts, run_id=run_id,
-                                  pending=pending)
-            if state.ledger.written(run_id, "publish").isEmpty():
-                break
+            waiting.replace(ix.unprocessed_pairs(rows, state.ledger.read()), run_id, "collect")
+        # Other jobs may have recorded pairs before a batch is replayed.
+        pairs = ix.drop_processed(waiting.read(), state.ledger.read()) if replayed else waiting.read()
+        sync_repeatedly(spark, inputs, state, ix.with_smallest_category(pairs, catalog), run_id, run_ts)
 
     writer = (candidates.writeStream.option("checkpointLocation", f"{state.root}/_checkpoint")
               .foreachBatch(run_batch))
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
+
+
+def published_by_stream(state: SyncState) -> DataFrame:
+    """The user-vector rows that ``sync_stream`` wrote and recorded in the ledger."""
+    table = state.user_vectors
+    runs = [r["run_id"] for r in state.log.rows() if r["table_name"] == table.name and r["run_id"].startswith(BATCH)]
+    parts = [table.pages_written(run_id, "publish").withColumn("run_id", F.concat(F.lit(f"{run_id}-page-"), "page"))
+             for run_id in runs]
+    if not parts:
+        return table.written("", "publish")
+    written = reduce(DataFrame.unionByName, parts)
+    # A user with a refused row isn't recorded in that page. There are few, if any, so embeddings are seldom shuffled.
+    stopped = (state.rejects.read().where(F.col("stage") == table.name)
+               .select("run_id", F.col("user_id").alias("namespace")).distinct())
+    return written if stopped.isEmpty() else written.join(stopped, ["run_id", "namespace"], "left_anti")
